@@ -19,6 +19,7 @@ from jobloom.plans.crawl import JOB_KEY, CrawlRun
 from jobloom.rules import CANONICAL_COLUMNS, DEFAULT_AS_OF
 from jobloom.sources import captures as cap
 from jobloom.sources import site_list as sl
+from jobloom.session import work_path
 from jobloom.sources.stats_history import load_stats_history as _load_history
 
 
@@ -34,8 +35,10 @@ def read_site_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_site_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Site-list lines the reader drops, with the reason."""
-    return sl.rejected_site_lines(tables.site_lines(spark, folder))
+    """Site-list lines the reader drops, with the reason, written to a quarantine table."""
+    path = work_path(spark, "rejected-site-lines")
+    sl.rejected_site_lines(tables.site_lines(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def duplicate_site_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +57,13 @@ def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_captures(spark: SparkSession, folder: str) -> DataFrame:
-    return cap.validate_captures(tables.captures(spark, folder))
+    """Capture validation; valid rows go to a clean table, the others with their problems to quarantine."""
+    captured = tables.captures(spark, folder)
+    clean, quarantine = cap.split_valid_captures(captured)
+    root = work_path(spark, "captures")
+    clean.write.parquet(f"{root}/clean")
+    quarantine.write.parquet(f"{root}/quarantine")
+    return cap.validate_captures(captured)
 
 
 def capture_status_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +280,13 @@ def posting_age_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 # Statistics --------------------------------------------------------------
 
 def site_run_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).site_stats
+    """This run's statistics, also appended to a statistics history file."""
+    from jobloom.session import materialize
+    from jobloom.sources.sinks import append_stats_csv
+
+    rows = materialize(_run(spark, folder).site_stats)
+    append_stats_csv(stats.stats_as_history_rows(rows), work_path(spark, "stats-history"))
+    return rows
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,5 +332,73 @@ def crawl_progress_by_site(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).progress()
 
 
-def canonical_columns() -> tuple[str, ...]:
-    return CANONICAL_COLUMNS
+# Whole runs ----------------------------------------------------------------
+
+def crawl_to_job_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run: the feed is written as JSON Lines and the statistics appended to a history."""
+    from jobloom.plans.run import run_crawl
+
+    root = work_path(spark, "run")
+    feed, _ = run_crawl(_run(spark, folder), f"{root}/feed", f"{root}/stats")
+    return feed
+
+
+def crawl_to_job_feed_without_details(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run from listing items only, with its feed and statistics written."""
+    from jobloom.plans.run import run_crawl
+
+    root = work_path(spark, "run")
+    feed, _ = run_crawl(_run(spark, folder, enrich_details=False), f"{root}/feed", f"{root}/stats")
+    return feed
+
+
+def incremental_crawl_run(spark: SparkSession, folder: str, run_id: str = "run") -> DataFrame:
+    """New openings of this run; their fingerprints go to a seen store seeded with the earlier runs."""
+    from jobloom.plans.run import incremental_run, seed_seen_store
+
+    root = work_path(spark, "incremental")
+    seed_seen_store(tables.seen_fingerprints(spark, folder), f"{root}/seen")
+    return incremental_run(_run(spark, folder), f"{root}/seen", run_id, f"{root}/stats")
+
+
+def append_run_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics history with this run's rows appended, read back from the CSV file."""
+    from jobloom.plans.run import append_history
+
+    history = tables.stats_history(spark, folder)
+    return append_history(spark, history, _run(spark, folder), work_path(spark, "stats-history"))
+
+
+# Streams -------------------------------------------------------------------
+
+def _captures_path(folder: str) -> str:
+    # A file stream source reads a folder or a glob; the one-character class
+    # makes the single captures file a glob that matches only itself.
+    return f"{folder.rstrip('/')}/captures.parque[t]"
+
+
+def stream_latest_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest capture per request maintained from the capture stream by upserts."""
+    from jobloom.streaming.captures import stream_latest_captures as run_stream
+
+    root = work_path(spark, "stream-latest")
+    tables.captures(spark, folder)
+    return run_stream(spark, _captures_path(folder), f"{root}/table", f"{root}/checkpoint")
+
+
+def stream_capture_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures per host and fetch hour, counted from the capture stream."""
+    from jobloom.streaming.captures import stream_capture_counts as run_stream
+
+    root = work_path(spark, "stream-counts")
+    tables.captures(spark, folder)
+    return run_stream(spark, _captures_path(folder), f"{root}/table", f"{root}/checkpoint")
+
+
+def stream_new_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """New openings emitted once each from the capture stream, deduplicated against the seen set."""
+    from jobloom.streaming.postings import stream_new_postings as run_stream
+
+    root = work_path(spark, "stream-postings")
+    return run_stream(spark, tables.site_lines(spark, folder), tables.seen_fingerprints(spark, folder),
+                      _captures_path(folder), f"{root}/state", f"{root}/checkpoint")

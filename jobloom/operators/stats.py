@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import py_strip
 from jobloom.rules import NO_ENDPOINT_MESSAGE
-from jobloom.sources.stats_history import STATS_COLUMNS, stat_records
+from jobloom.sources.stats_history import STAT_RECORDS_SQL, STATS_COLUMNS, stat_records
 
 
 def site_run_stats(sites: DataFrame, endpoints: DataFrame, pages: DataFrame, accepted: DataFrame,
@@ -179,3 +179,49 @@ def site_status_changes(stats: DataFrame, latest: DataFrame) -> DataFrame:
         F.col("s.status").alias("status"), F.col("s.total_jobs_scraped").alias("total_jobs_scraped"),
         F.when(F.col("s.status") == "failure", "broke").otherwise("recovered").alias("change"),
     )
+
+
+# Reference SQL (DuckDB) of the history reports, over a table stats_history.
+SITE_SUCCESS_HISTORY_SQL = STAT_RECORDS_SQL + """
+SELECT site_url, count(*) AS attempts, count(*) FILTER (WHERE status = 'success') AS successes,
+  count(*) - count(*) FILTER (WHERE status = 'success') AS failures,
+  (count(*) FILTER (WHERE status = 'success'))::DOUBLE / count(*) AS success_rate,
+  max(time) FILTER (WHERE status = 'success') AS last_success,
+  max(jobs) FILTER (WHERE status = 'success') AS max_jobs
+FROM rec GROUP BY site_url
+"""
+
+LATEST_SITE_STATUS_SQL = STAT_RECORDS_SQL + """
+SELECT site_url, time AS last_time, nullif(status, '') AS status, jobs AS total_jobs_scraped,
+  nullif(ep, '') AS endpoint_used, nullif(em, '') AS error_message
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_url ORDER BY time DESC, (status = 'failure') DESC, em DESC) AS rn
+  FROM rec
+) WHERE rn = 1
+"""
+
+ERROR_MESSAGE_SUMMARY_SQL = STAT_RECORDS_SQL + r"""
+SELECT regexp_replace(regexp_replace(regexp_extract(em, '^([^\r\n]*)', 1), '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ''), '[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '') AS error_line,
+  count(*) AS records, count(DISTINCT site_url) AS sites, max(time) AS last_time
+FROM rec WHERE status = 'failure' GROUP BY 1
+"""
+
+FAILING_SITES_SQL = STAT_RECORDS_SQL + """
+, lo AS (SELECT site_url, max(time) AS lt FROM rec WHERE status <> 'failure' GROUP BY site_url)
+, tail AS (
+  SELECT rec.* FROM rec LEFT JOIN lo USING (site_url)
+  WHERE lo.lt IS NULL OR rec.time > lo.lt OR (rec.time = lo.lt AND rec.status = 'failure')
+)
+SELECT site_url, count(*)::INTEGER AS streak,
+  nullif(arg_max(em, (time, status = 'failure', em)), '') AS last_error, min(time) AS since
+FROM tail GROUP BY site_url HAVING count(*) >= 3
+"""
+
+JOB_COUNT_DROPS_SQL = STAT_RECORDS_SQL + """
+, s AS (
+  SELECT site_url, time, jobs,
+    lag(jobs) OVER (PARTITION BY site_url ORDER BY time, jobs NULLS FIRST) AS previous_jobs
+  FROM rec WHERE status = 'success'
+)
+SELECT site_url, time, previous_jobs, jobs FROM s WHERE previous_jobs >= 10 AND jobs * 2 <= previous_jobs
+"""

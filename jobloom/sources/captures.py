@@ -138,3 +138,36 @@ def late_arrivals(captures: DataFrame, max_delay_seconds: int = 3600) -> DataFra
         "arrived_at",
         F.floor(delay_us / 1_000_000).cast("long").alias("delay_seconds"),
     )
+
+
+# Reference SQL (DuckDB) of latest_captures over a table captures.
+LATEST_CAPTURES_SQL = """
+SELECT capture_id, request_key, stage, method, url, params, status, content_type, body, fetched_at, arrived_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC, capture_id DESC) AS rn
+  FROM captures
+) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) of capture_status_summary.
+CAPTURE_STATUS_SUMMARY_SQL = """
+WITH k AS (
+  SELECT lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host, stage, request_key, count(*) AS n,
+    count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS ok,
+    count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+    count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+    count(*) FILTER (WHERE status IS NULL) AS timeouts
+  FROM captures GROUP BY 1, 2, 3
+)
+SELECT host, stage, sum(n)::BIGINT AS captures, count(*)::BIGINT AS requests, sum(ok)::BIGINT AS ok,
+  sum(client_errors)::BIGINT AS client_errors, sum(server_errors)::BIGINT AS server_errors,
+  sum(timeouts)::BIGINT AS timeouts, (count(*) FILTER (WHERE n > 1))::BIGINT AS refetched
+FROM k GROUP BY host, stage
+"""
+
+# Reference SQL (DuckDB) of late_arrivals.
+LATE_ARRIVALS_SQL = """
+SELECT capture_id, lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host, stage, fetched_at, arrived_at,
+  ((epoch_us(arrived_at) - epoch_us(fetched_at)) // 1000000)::BIGINT AS delay_seconds
+FROM captures WHERE epoch_us(arrived_at) - epoch_us(fetched_at) > 3600000000
+"""

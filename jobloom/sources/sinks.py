@@ -38,5 +38,7 @@ def append_stats_csv(rows: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("quoteAll", False)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

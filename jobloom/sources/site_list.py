@@ -67,3 +67,42 @@ def duplicate_site_lines(sites: DataFrame) -> DataFrame:
         )
         .where(F.col("listings") >= 2)
     )
+
+
+# Python's white space (DuckDB's \s is ASCII-only) is spelled out in the reference SQL below.
+# Reference SQL (DuckDB) of read_site_list over a table site_list(line_no, line).
+READ_SITE_LIST_SQL = r"""
+WITH s AS (
+  SELECT line_no, regexp_replace(regexp_replace(line, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ''), '[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '') AS u FROM site_list
+)
+SELECT line_no AS site_ord, u AS site_url FROM s
+WHERE u <> '' AND NOT starts_with(u, '#') AND (starts_with(u, 'http://') OR starts_with(u, 'https://'))
+"""
+
+# Reference SQL (DuckDB) of rejected_site_lines.
+REJECTED_SITE_LINES_SQL = r"""
+WITH s AS (
+  SELECT line_no, line, regexp_replace(regexp_replace(line, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ''), '[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '') AS u FROM site_list
+)
+SELECT line_no, line,
+  CASE WHEN u = '' THEN 'blank' WHEN starts_with(u, '#') THEN 'comment' ELSE 'bad_scheme' END AS reason
+FROM s
+WHERE NOT (u <> '' AND NOT starts_with(u, '#') AND (starts_with(u, 'http://') OR starts_with(u, 'https://')))
+"""
+
+# Reference SQL (DuckDB) of duplicate_site_lines.
+DUPLICATE_SITE_LINES_SQL = r"""
+WITH s AS (
+  SELECT line_no, regexp_replace(regexp_replace(line, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ''), '[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '') AS u FROM site_list
+), sites AS (
+  SELECT line_no AS site_ord, u AS site_url FROM s
+  WHERE u <> '' AND NOT starts_with(u, '#') AND (starts_with(u, 'http://') OR starts_with(u, 'https://'))
+), k AS (
+  SELECT site_ord, site_url, regexp_replace(site_url, '/+$', '') AS t FROM sites
+), k2 AS (
+  SELECT site_ord, site_url, t, regexp_extract(t, '^([^:]*://[^/]*)', 1) AS head FROM k
+)
+SELECT lower(head) || substr(t, length(head) + 1) AS site_key, count(*) AS listings, min(site_ord) AS first_line,
+  list_sort(list(DISTINCT site_url)) AS variants
+FROM k2 GROUP BY 1 HAVING count(*) >= 2
+"""

@@ -49,3 +49,27 @@ def stat_records(history: DataFrame) -> DataFrame:
         F.col("endpoint_used"),
         F.col("error_message"),
     ).where(F.col("time").isNotNull())
+
+
+# Reference SQL (DuckDB) of load_stats_history over a table stats_history.
+LOAD_STATS_HISTORY_SQL = """
+SELECT coalesce(site_url, '') AS site_url, coalesce(timestamp, '') AS timestamp, coalesce(status, '') AS status,
+  coalesce(total_jobs_scraped, '') AS total_jobs_scraped, coalesce(endpoint_used, '') AS endpoint_used,
+  coalesce(error_message, '') AS error_message
+FROM stats_history
+"""
+
+# DuckDB view of the typed records (exact repeats once, parsable times only),
+# the common start of the history reports' reference SQL.
+STAT_RECORDS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT coalesce(site_url, '') AS site_url, coalesce(timestamp, '') AS ts, coalesce(status, '') AS status,
+    coalesce(total_jobs_scraped, '') AS tj, coalesce(endpoint_used, '') AS ep, coalesce(error_message, '') AS em
+  FROM stats_history
+), t AS (
+  SELECT site_url, TRY_CAST(ts AS TIMESTAMP) AS time, status,
+    CASE WHEN regexp_full_match(tj, '[ \t\n\r\f\x0b]*[+-]?[0-9]+[ \t\n\r\f\x0b]*') THEN TRY_CAST(trim(tj) AS BIGINT) END AS jobs,
+    ep, em
+  FROM r WHERE regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?')
+), rec AS (SELECT * FROM t WHERE time IS NOT NULL)
+"""

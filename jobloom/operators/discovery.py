@@ -59,24 +59,36 @@ def _page_size_value(v: Column) -> Column:
     )
 
 
-def _config_matches(script: Column, vendor: str) -> Column:
-    """array<struct<pattern_ord, parsed, endpoints, page_size>> of the names matched in a script."""
+def _with_config_matches(scripts: DataFrame, vendor: str) -> DataFrame:
+    """Adds configs: array<struct<pattern_ord, parsed, endpoints, page_size>> of the names matched.
+
+    The assigned run and its parse are columns of their own, so each is
+    computed once per name and script.
+    """
+    names = assignment_names(vendor)
+    patterns = [r"(?iU)" + name + r"\s*=\s*(\{[^;]*\})" for name in names]
+    script = F.col("script")
+    staged = scripts.select(
+        "*",
+        *[F.regexp_extract(script, p, 1).alias(f"_run{i}") for i, p in enumerate(patterns)],
+        *[script.rlike(p).alias(f"_hit{i}") for i, p in enumerate(patterns)],
+    )
+    staged = staged.select("*", *[J.parse_json_strict(F.col(f"_run{i}")).alias(f"_doc{i}") for i in range(len(names))])
     rows = []
-    for i, name in enumerate(assignment_names(vendor), start=1):
-        pattern = r"(?iU)" + name + r"\s*=\s*(\{[^;]*\})"
-        run = F.regexp_extract(script, pattern, 1)
-        doc = J.parse_json_strict(run)
-        parsed = F.coalesce(doc.isNotNull() & F.startswith(run, F.lit("{")), F.lit(False))
+    for i in range(len(names)):
+        doc = F.col(f"_doc{i}")
+        parsed = doc.isNotNull()
         endpoints = F.filter(
             F.array(*[F.when(J.is_string(J.vget(doc, k)), J.as_text(J.vget(doc, k))) for k in _CONFIG_ENDPOINT_KEYS]),
             lambda x: x.isNotNull(),
         )
         size = F.coalesce(*[_page_size_value(J.vget(doc, k)) for k in reversed(_CONFIG_SIZE_KEYS)])
-        rows.append(F.when(script.rlike(pattern), F.struct(
-            F.lit(i).alias("pattern_ord"), parsed.alias("parsed"),
+        rows.append(F.when(F.col(f"_hit{i}"), F.struct(
+            F.lit(i + 1).alias("pattern_ord"), parsed.alias("parsed"),
             F.when(parsed, endpoints).alias("endpoints"), F.when(parsed, size).alias("page_size"),
         )))
-    return F.filter(F.array(*rows), lambda r: r.isNotNull())
+    temp = [f"_{k}{i}" for i in range(len(names)) for k in ("run", "hit", "doc")]
+    return staged.withColumn("configs", F.filter(F.array(*rows), lambda r: r.isNotNull())).drop(*temp)
 
 
 def _key_pattern(keys) -> str:
@@ -105,9 +117,8 @@ def script_hints(scripts: DataFrame, vendor: str = DEFAULT_VENDOR) -> DataFrame:
     fallback_size = F.nullif(
         F.regexp_extract(script, _key_pattern(_SCAN_SIZE_KEYS) + r"([0-9]+)", 1), F.lit("")
     ).try_cast("long")
-    return scripts.select(
-        "url", "script_ord",
-        _config_matches(script, vendor).alias("configs"),
+    return _with_config_matches(scripts, vendor).select(
+        "url", "script_ord", "configs",
         scan_endpoints.alias("scan_endpoints"),
         scan_size.alias("scan_page_size"),
         fallback_endpoints.alias("fallback_endpoints"),

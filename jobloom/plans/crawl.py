@@ -62,7 +62,7 @@ class CrawlRun:
 
     @cached_property
     def hints(self) -> DataFrame:
-        return discovery.site_config_hints(self.scripts, self.vendor)
+        return materialize(discovery.site_config_hints(self.scripts, self.vendor))
 
     @cached_property
     def probe_plan(self) -> DataFrame:

@@ -52,7 +52,7 @@ def with_kind(latest: DataFrame) -> DataFrame:
         (stage.isin("list", "detail_api"))
         | (stage.isin("probe", "detail") & _is_json_type(F.col("content_type")))
     )
-    doc = F.when(ok & wants_json, parse_json_strict(F.col("body")))
+    doc = F.col("doc")
     kind = (
         F.when(~ok, "none")
         .when(stage == "landing", "html")
@@ -61,7 +61,7 @@ def with_kind(latest: DataFrame) -> DataFrame:
         .otherwise("none")
     )
     return (
-        latest.withColumn("doc", doc)
+        latest.withColumn("doc", F.when(ok & wants_json, parse_json_strict(F.col("body"))))
         .withColumn("kind", kind)
         .withColumn("is_object", F.col("doc").isNotNull() & F.col("body").rlike(r"^[ \t\r\n]*\{"))
     )

@@ -214,7 +214,8 @@ def cursor_chains(endpoints: DataFrame, pages: DataFrame) -> DataFrame:
     pages. Each step is an equi-join on (site_ord, node): no site is gathered
     into one task however long its chain.
     """
-    nodes = materialize(_cursor_nodes(endpoints, pages).where((F.col("kind") == "json") & (F.col("n_jobs") > 0)))
+    nodes = materialize(_cursor_nodes(endpoints, pages).where((F.col("kind") == "json") & (F.col("n_jobs") > 0)),
+                        "cursor-nodes")
     good_keys = nodes.select("site_ord", F.col("node").alias("target"))
     jump0 = (
         nodes.select("site_ord", "node", F.concat(F.lit("C"), F.col("next_cursor")).alias("target"))
@@ -223,7 +224,7 @@ def cursor_chains(endpoints: DataFrame, pages: DataFrame) -> DataFrame:
     )
     longest = nodes.groupBy("site_ord").count().agg(F.max("count")).collect()[0][0] or 0
     levels = max(1, math.ceil(math.log2(longest + 1)))
-    jumps = [materialize(jump0)]
+    jumps = [materialize(jump0, "cursor-jumps")]
     for i in range(1, levels):
         prev = jumps[-1]
         nxt = (
@@ -231,7 +232,7 @@ def cursor_chains(endpoints: DataFrame, pages: DataFrame) -> DataFrame:
             .join(prev.alias("b"), (F.col("a.site_ord") == F.col("b.site_ord")) & (F.col("a.to") == F.col("b.node")))
             .select(F.col("a.site_ord").alias("site_ord"), F.col("a.node").alias("node"), F.col("b.to").alias("to"))
         )
-        jumps.append(checkpoint_every(nxt, i))
+        jumps.append(materialize(nxt, "cursor-jumps"))
     frontier = nodes.where(F.col("node") == "S").select("site_ord", "node", F.lit(0).cast("long").alias("pos"))
     for i in range(levels - 1, -1, -1):
         step = (
@@ -239,7 +240,7 @@ def cursor_chains(endpoints: DataFrame, pages: DataFrame) -> DataFrame:
             .select("site_ord", F.col("to").alias("node"), (F.col("pos") + (1 << i)).alias("pos"))
         )
         frontier = frontier.unionByName(step).groupBy("site_ord", "node").agg(F.min("pos").alias("pos"))
-        frontier = checkpoint_every(frontier, levels - i)
+        frontier = checkpoint_every(frontier, levels - i, interval=4)
     return (
         frontier.join(nodes.select("site_ord", "node", "request_key", "cursor", "n_jobs"), ["site_ord", "node"])
         .select("site_ord", (F.col("pos") + 1).cast("int").alias("page_ord"), "request_key", "cursor", "n_jobs")

@@ -53,7 +53,7 @@ class CrawlRun:
     @cached_property
     def responses(self) -> DataFrame:
         """Latest capture per request with kind and parsed body; read by every later stage."""
-        return materialize(with_kind(self.latest))
+        return materialize(with_kind(self.latest), "responses")
 
     # Discovery -----------------------------------------------------------
     @cached_property
@@ -62,7 +62,7 @@ class CrawlRun:
 
     @cached_property
     def hints(self) -> DataFrame:
-        return materialize(discovery.site_config_hints(self.scripts, self.vendor))
+        return materialize(discovery.site_config_hints(self.scripts, self.vendor), "hints")
 
     @cached_property
     def probe_plan(self) -> DataFrame:
@@ -70,20 +70,20 @@ class CrawlRun:
 
     @cached_property
     def endpoints(self) -> DataFrame:
-        return materialize(discovery.detect_site_endpoints(self.sites, self.probe_plan, self.responses))
+        return materialize(discovery.detect_site_endpoints(self.sites, self.probe_plan, self.responses), "endpoints")
 
     # Listings ------------------------------------------------------------
     @cached_property
     def pages(self) -> DataFrame:
-        return materialize(listings.site_pages(self.endpoints, self.responses))
+        return materialize(listings.site_pages(self.endpoints, self.responses), "pages")
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return materialize(listings.accepted_pages(self.endpoints, self.pages, self.max_pages))
+        return materialize(listings.accepted_pages(self.endpoints, self.pages, self.max_pages), "accepted")
 
     @cached_property
     def listings(self) -> DataFrame:
-        return materialize(listings.collect_site_listings(self.sites, self.pages, self.accepted))
+        return materialize(listings.collect_site_listings(self.sites, self.pages, self.accepted), "listings")
 
     # Enrichment ----------------------------------------------------------
     @cached_property
@@ -92,7 +92,7 @@ class CrawlRun:
 
     @cached_property
     def winners(self) -> DataFrame:
-        return materialize(enrich.winning_detail_captures(self.candidates, self.responses))
+        return materialize(enrich.winning_detail_captures(self.candidates, self.responses), "winners")
 
     @cached_property
     def json_details(self) -> DataFrame:
@@ -120,7 +120,7 @@ class CrawlRun:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return materialize(dedup.deduplicate_openings(self.fingerprinted))
+        return materialize(dedup.deduplicate_openings(self.fingerprinted), "kept")
 
     @cached_property
     def feed(self) -> DataFrame:

@@ -266,46 +266,113 @@ class ReferenceCrawl:
                 return n < doc[k]
         return True
 
-    def listing(self, ep):
+    def chain(self, ep):
+        """(accepted item lists, next params, how it ended) of a site's listing walk."""
         pages = []
         t = ep["pagination_type"]
         if t == "page_based":
             n = 1
-            while n <= self.max_pages:
-                c, its = self.page(ep, {"page": str(n), "pageSize": "50"})
+            while True:
+                if n > self.max_pages:
+                    return pages, None, "end"
+                params = {"page": str(n), "pageSize": "50"}
+                c, its = self.page(ep, params)
                 if not its:
-                    break
+                    return pages, params, self.reason(c)
                 pages.append(its)
                 if not self.has_more(c["doc"], n):
-                    break
+                    return pages, None, "end"
                 n += 1
-        elif t == "offset_based":
+        if t == "offset_based":
             k = 0
             while True:
-                c, its = self.page(ep, {"offset": str(50 * k), "limit": "50"})
+                params = {"offset": str(50 * k), "limit": "50"}
+                c, its = self.page(ep, params)
                 if not its:
-                    break
+                    return pages, params, self.reason(c)
                 pages.append(its)
                 if len(its) < 50:
-                    break
+                    return pages, None, "end"
                 k += 1
-        elif t == "cursor_based":
+        if t == "cursor_based":
             used, params = set(), {"pageSize": "50"}
             while True:
                 c, its = self.page(ep, params)
                 if not its:
-                    break
+                    return pages, params, self.reason(c)
                 pages.append(its)
                 nc = as_text(first_truthy(c["doc"], rules.CURSOR_KEYS)) if isinstance(c["doc"], dict) else None
-                if nc is None or nc in used:
-                    break
+                if nc is None:
+                    return pages, None, "end"
+                if nc in used:
+                    return pages, None, "cycle"
                 used.add(nc)
                 params = {"pageSize": "50", "cursor": nc}
-        else:
-            c, its = self.page(ep, {})
-            if c is not None and c["kind"] == "json":
-                pages.append(its or [])
-        return pages
+        c, its = self.page(ep, {})
+        if c is not None and c["kind"] == "json":
+            return [its or []], None, "end"
+        return [], {}, self.reason(c)
+
+    @staticmethod
+    def reason(c):
+        if c is None:
+            return "missing"
+        return "failed" if c["kind"] == "none" else "empty"
+
+    def listing(self, ep):
+        return self.chain(ep)[0]
+
+    def candidates(self, item, site):
+        did = as_text(first_truthy(item, rules.DETAIL_ID_KEYS))
+        u = first_truthy(item, rules.DETAIL_URL_KEYS)
+        durl = u if isinstance(u, str) else None
+        cands = []
+        if durl is not None:
+            cands.append(("detail", resolve(durl, site)))
+        if did is not None:
+            urls = [resolve(p + did, site) for p in rules.DETAIL_PATTERNS]
+            cands += [("detail", x) for x in urls] + [("detail_api", x) for x in urls[-3:]]
+        return cands
+
+    def usable(self, stage, url):
+        c = self.get(stage, "GET", url, {})
+        return c is not None and (c["kind"] == "html" or (c["kind"] == "json" and truthy(c["doc"])))
+
+    def tried(self, stage, method, url, params):
+        return rkey(stage, method, url, params) in self.latest
+
+    def pending(self):
+        """request_key -> (stage, method, url, params) of the requests still to fetch, with per-site counts."""
+        out, per_site = {}, {}
+        for site_ord, site in self.sites:
+            wanted = []
+            landing = site.rstrip("/")
+            if not self.tried("landing", "GET", landing, {}):
+                wanted.append(("landing", "GET", landing, {}))
+            else:
+                ep = self.endpoint(site)
+                if ep is None:
+                    for _, method, url, params in self.probe_plan(site):
+                        if not self.tried("probe", method, url, params):
+                            wanted.append(("probe", method, url, params))
+                            break
+                else:
+                    pages, nxt, why = self.chain(ep)
+                    if why == "missing":
+                        wanted.append(("list", ep["method"], ep["endpoint"], nxt))
+                    for its in pages:
+                        for item in its:
+                            cands = self.candidates(item, site)
+                            if any(self.usable(st, u) for st, u in cands):
+                                continue
+                            for st, u in cands:
+                                if not self.tried(st, "GET", u, {}):
+                                    wanted.append((st, "GET", u, {}))
+                                    break
+            per_site[site_ord] = len(wanted)
+            for w in wanted:
+                out[rkey(*w)] = w
+        return out, per_site
 
     # details
     def detail(self, item, site):

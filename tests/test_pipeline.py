@@ -38,3 +38,38 @@ def test_normalized_rows_match_brute_force(spark, data_root, folder):
     assert set(got) == set(want)
     diffs = [(k, got[k], want[k]) for k in sorted(got) if got[k] != want[k]]
     assert diffs == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_site_stats_and_stop_reasons_match_brute_force(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    run = CrawlRun(tables.site_lines(spark, path), tables.captures(spark, path))
+    ref = ReferenceCrawl(path)
+    kept = {}
+    for r in ref.feed():
+        kept[r["site_ord"]] = kept.get(r["site_ord"], 0) + 1
+    want_stats, want_stop = {}, {}
+    for site_ord, site in ref.sites:
+        ep = ref.endpoint(site)
+        if ep is None:
+            want_stats[site_ord] = ("failure", 0, None)
+            continue
+        pages, _, why = ref.chain(ep)
+        raw = sum(len(p) for p in pages)
+        want_stats[site_ord] = ("success", kept.get(site_ord, 0) if raw else 0, ep["endpoint"])
+        want_stop[site_ord] = (len(pages), why)
+    got_stats = {r.site_ord: (r.status, r.total_jobs_scraped, r.endpoint_used) for r in run.site_stats.collect()}
+    assert got_stats == want_stats
+    got_stop = {r.site_ord: (r.pages, r.stop_reason) for r in run.listing_stop_reasons().collect()}
+    assert got_stop == want_stop
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pending_requests_match_brute_force(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    run = CrawlRun(tables.site_lines(spark, path), tables.captures(spark, path))
+    want, per_site = ReferenceCrawl(path).pending()
+    got = {r.request_key: (r.stage, r.method, r.url, r.params) for r in run.pending_requests().collect()}
+    assert got == {k: (v[0], v[1], v[2], v[3]) for k, v in want.items()}
+    progress = {r.site_ord: r.pending for r in run.progress().collect()}
+    assert progress == per_site

@@ -323,15 +323,16 @@ class ReferenceCrawl:
         return self.chain(ep)[0]
 
     def candidates(self, item, site):
+        """(rank, stage, url) of a job's detail candidates, best first."""
         did = as_text(first_truthy(item, rules.DETAIL_ID_KEYS))
         u = first_truthy(item, rules.DETAIL_URL_KEYS)
-        durl = u if isinstance(u, str) else None
         cands = []
-        if durl is not None:
-            cands.append(("detail", resolve(durl, site)))
+        if isinstance(u, str):
+            cands.append((0, "detail", resolve(u, site)))
         if did is not None:
             urls = [resolve(p + did, site) for p in rules.DETAIL_PATTERNS]
-            cands += [("detail", x) for x in urls] + [("detail_api", x) for x in urls[-3:]]
+            cands += [(i, "detail", x) for i, x in enumerate(urls, start=1)]
+            cands += [(i, "detail_api", x) for i, x in enumerate(urls[-3:], start=len(urls) + 1)]
         return cands
 
     def usable(self, stage, url):
@@ -363,9 +364,9 @@ class ReferenceCrawl:
                     for its in pages:
                         for item in its:
                             cands = self.candidates(item, site)
-                            if any(self.usable(st, u) for st, u in cands):
+                            if any(self.usable(st, u) for _, st, u in cands):
                                 continue
-                            for st, u in cands:
+                            for _, st, u in cands:
                                 if not self.tried(st, "GET", u, {}):
                                     wanted.append((st, "GET", u, {}))
                                     break
@@ -376,16 +377,7 @@ class ReferenceCrawl:
 
     # details
     def detail(self, item, site):
-        did = as_text(first_truthy(item, rules.DETAIL_ID_KEYS))
-        u = first_truthy(item, rules.DETAIL_URL_KEYS)
-        durl = u if isinstance(u, str) else None
-        cands = []
-        if durl is not None:
-            cands.append(("detail", resolve(durl, site)))
-        if did is not None:
-            urls = [resolve(p + did, site) for p in rules.DETAIL_PATTERNS]
-            cands += [("detail", x) for x in urls] + [("detail_api", x) for x in urls[-3:]]
-        for stage, url in cands:
+        for _, stage, url in self.candidates(item, site):
             c = self.get(stage, "GET", url, {})
             if c is None:
                 continue

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+import json as _json
+
 from reference_crawl import ReferenceCrawl
 
 from jobloom import tables
@@ -73,3 +75,26 @@ def test_pending_requests_match_brute_force(spark, data_root, folder):
     assert got == {k: (v[0], v[1], v[2], v[3]) for k, v in want.items()}
     progress = {r.site_ord: r.pending for r in run.progress().collect()}
     assert progress == per_site
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_detail_candidates_and_winners_match_brute_force(spark, data_root, folder):
+    from reference_crawl import rkey
+
+    path = os.path.join(data_root, folder)
+    run = CrawlRun(tables.site_lines(spark, path), tables.captures(spark, path))
+    ref = ReferenceCrawl(path)
+    items = {(r.site_ord, r.page_ord, r.item_ord): (r.site_url, r.item) for r in run.listings.collect()}
+    want_c, want_w = set(), {}
+    for key, (site, item) in items.items():
+        cands = ref.candidates(_json.loads(item), site)
+        for rank, stage, url in cands:
+            want_c.add((*key, rank, stage, url, rkey(stage, "GET", url, {})))
+        for rank, stage, url in cands:
+            if ref.usable(stage, url):
+                want_w[key] = (rank, rkey(stage, "GET", url, {}), ref.get(stage, "GET", url, {})["kind"])
+                break
+    got_c = {(r.site_ord, r.page_ord, r.item_ord, r.rank, r.stage, r.url, r.request_key) for r in run.candidates.collect()}
+    assert got_c == want_c
+    got_w = {(r.site_ord, r.page_ord, r.item_ord): (r.rank, r.request_key, r.kind) for r in run.winners.collect()}
+    assert got_w == want_w

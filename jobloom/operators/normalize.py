@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobloom.functions import json as J
 from jobloom.functions.dates import parse_posting_date
 from jobloom.functions.markup import html_to_text_udf
-from jobloom.functions.text import py_strip
+from jobloom.functions.text import collapse_ws, py_strip
 from jobloom.functions.urls import site_from_url
 from jobloom.rules import CANONICAL_COLUMNS, DEFAULT_AS_OF, FIELD_ALIASES, SOURCE_SITE_URL_KEYS
 
@@ -52,17 +52,34 @@ def derive_source_site(raw: Column, keys=SOURCE_SITE_URL_KEYS) -> Column:
     return F.coalesce(*sites, F.lit(""))
 
 
+# One start or end tag with plain attributes; descriptions made only of such
+# tags and text (no entities, comments, scripts or styles) need no HTML parser.
+_SIMPLE_TAG = (
+    r"</?[A-Za-z][A-Za-z0-9]*(?:\s+[^\s\"'<>/=]+(?:\s*=\s*(?:\"[^\"<>]*\"|'[^'<>]*'|[^\s\"'=<>`]+))?)*\s*/?>"
+)
+
+
 def description_text(html: Column) -> Column:
     """Plain text of a description: '' for null or '', stripped text when there is no markup.
 
-    Only texts with '<' or '>' reach the HTML parser; the UDF input is nulled
-    for the others so Python never sees them.
+    Texts whose markup is only simple tags are handled in the JVM: each tag
+    becomes a space and white space runs collapse, which is what joining the
+    stripped text nodes with one space gives. Only the rest (entities,
+    comments, scripts, styles, unusual tags) reach the HTML parser, and the
+    UDF input is nulled for the others so Python never sees them.
     """
     markup = html.contains("<") | html.contains(">")
-    parsed = html_to_text_udf(F.when(markup, html))
+    leftover = F.regexp_replace(html, _SIMPLE_TAG, "")
+    simple = (
+        markup & ~html.contains("&") & ~leftover.contains("<") & ~leftover.contains(">")
+        & ~F.lower(html).rlike(r"<\s*/?\s*(script|style)")
+    )
+    fast = py_strip(collapse_ws(F.regexp_replace(html, _SIMPLE_TAG, " ")))
+    parsed = html_to_text_udf(F.when(markup & ~simple, html))
     return (
         F.when(html.isNull() | (html == ""), F.lit(""))
         .when(~markup, py_strip(html))
+        .when(simple, fast)
         .otherwise(F.coalesce(parsed, F.lit("")))
     )
 

@@ -225,3 +225,17 @@ def test_first_alias_rules(spark):
                                         ("12", "12")])
 def test_as_text(spark, value, text):
     assert one_column(spark, [value], lambda c: J.as_text(F.parse_json(c)))[0] == text
+
+
+_PIECES = ["<p>", "</p>", "<b>", "</b>", "<br/>", "<div class=\"a b\">", "</div>", " ", "\n", " ", "x", "yz",
+           "&amp;", "<!-- c -->", "<script>s</script>", "<", ">", "<p title='a>b'>", "Ωμέγα"]
+
+
+@settings(max_examples=80, deadline=None)
+@given(st.lists(st.sampled_from(_PIECES), min_size=1, max_size=12))
+def test_description_text_agrees_with_html_parser(spark, pieces):
+    from jobloom.functions.markup import html_to_text
+    from jobloom.operators.normalize import description_text
+
+    html = "".join(pieces)
+    assert one_column(spark, [html], description_text)[0] == html_to_text(html)

@@ -19,13 +19,10 @@ from jobloom.rules import (
     APPLY_URL_KEYS, DESCRIPTION_KEYS, DESCRIPTION_MAX_DEPTH, DETAIL_API_PATTERN_COUNT, DETAIL_ID_KEYS,
     DETAIL_PATTERNS, DETAIL_URL_KEYS,
 )
+from jobloom.sources.captures import detail_bodies
 
 JOB_KEY = ["site_ord", "page_ord", "item_ord"]
 
-# A JSON text whose top-level value is falsy: {}, [], null, false, "" or zero.
-_FALSY_JSON = r'^[ \t\r\n]*(\{[ \t\r\n]*\}|\[[ \t\r\n]*\]|null|false|""|-?0(\.0+)?([eE][+-]?[0-9]+)?)[ \t\r\n]*$'
-
-
 def detail_lookup_keys(listings: DataFrame) -> DataFrame:
     """(job position, detail_id, detail_url) of every listed job.
 
@@ -70,8 +67,7 @@ def detail_request_candidates(listings: DataFrame) -> DataFrame:
 def usable_details(responses: DataFrame) -> DataFrame:
     """(request_key, kind) of detail responses that can win: any HTML, or truthy JSON."""
     d = responses.where(F.col("stage").isin("detail", "detail_api"))
-    usable = (F.col("kind") == "html") | ((F.col("kind") == "json") & ~F.col("body").rlike(_FALSY_JSON))
-    return d.where(usable).select("request_key", "kind")
+    return d.where(F.col("usable")).select("request_key", "kind")
 
 
 def winning_detail_captures(candidates: DataFrame, responses: DataFrame) -> DataFrame:
@@ -98,14 +94,23 @@ def apply_url_from_json(doc: Column) -> Column:
     return F.when(J.is_string(v), J.as_text(v))
 
 
-def _winning_pages(winners: DataFrame, responses: DataFrame, kind: str) -> DataFrame:
+def _winning_pages(winners: DataFrame, responses: DataFrame, kind: str, captures: DataFrame | None) -> DataFrame:
+    """(request_key, body, doc, is_object) of each distinct winning page of one kind.
+
+    With captures given, responses hold no detail bodies and the winners'
+    bodies are read from the capture table by capture_id.
+    """
     keys = winners.where(F.col("kind") == kind).select("request_key").distinct()
-    return responses.join(keys, "request_key").select("request_key", "body", "doc", "is_object")
+    if captures is None:
+        return responses.join(keys, "request_key").select("request_key", "body", "doc", "is_object")
+    ids = responses.join(keys, "request_key").select("request_key", "capture_id")
+    return ids.join(detail_bodies(captures, ids), "capture_id").select("request_key", "body", "doc", "is_object")
 
 
-def json_detail_fields(winners: DataFrame, responses: DataFrame, listings: DataFrame) -> DataFrame:
+def json_detail_fields(winners: DataFrame, responses: DataFrame, listings: DataFrame,
+                       captures: DataFrame | None = None) -> DataFrame:
     """(job position, description, apply_url) of jobs whose winner is a JSON document."""
-    docs = _winning_pages(winners, responses, "json").select(
+    docs = _winning_pages(winners, responses, "json", captures).select(
         "request_key",
         F.when(F.col("is_object"), description_from_json(F.col("doc"))).alias("description"),
         F.when(F.col("is_object"), apply_url_from_json(F.col("doc"))).alias("apply_raw"),
@@ -116,9 +121,9 @@ def json_detail_fields(winners: DataFrame, responses: DataFrame, listings: DataF
     )
 
 
-def html_detail_pages(winners: DataFrame, responses: DataFrame) -> DataFrame:
+def html_detail_pages(winners: DataFrame, responses: DataFrame, captures: DataFrame | None = None) -> DataFrame:
     """(request_key, description, apply_href) of each distinct winning HTML page, parsed once."""
-    pages = _winning_pages(winners, responses, "html")
+    pages = _winning_pages(winners, responses, "html", captures)
     bare_string = F.coalesce(F.schema_of_variant(J.parse_json_strict(F.col("body"))) == "STRING", F.lit(False))
     parsed = pages.select("request_key", bare_string.alias("bare"), detail_fields_udf(F.col("body")).alias("f"))
     return parsed.select(
@@ -128,9 +133,10 @@ def html_detail_pages(winners: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def html_detail_fields(winners: DataFrame, responses: DataFrame, listings: DataFrame) -> DataFrame:
+def html_detail_fields(winners: DataFrame, responses: DataFrame, listings: DataFrame,
+                       captures: DataFrame | None = None) -> DataFrame:
     """(job position, description, apply_url) of jobs whose winner is an HTML page."""
-    pages = html_detail_pages(winners, responses)
+    pages = html_detail_pages(winners, responses, captures)
     jobs = winners.where(F.col("kind") == "html").join(listings.select(*JOB_KEY, "site_url"), JOB_KEY)
     return jobs.join(pages, "request_key").select(
         *JOB_KEY, "description",

@@ -223,6 +223,8 @@ def cursor_chains(endpoints: DataFrame, pages: DataFrame) -> DataFrame:
         .select("site_ord", "node", F.col("target").alias("to"))
     )
     longest = nodes.groupBy("site_ord").count().agg(F.max("count")).collect()[0][0] or 0
+    if longest == 0:
+        return nodes.select("site_ord", F.lit(1).alias("page_ord"), "request_key", "cursor", "n_jobs").where(F.lit(False))
     levels = max(1, math.ceil(math.log2(longest + 1)))
     jumps = [materialize(jump0, "cursor-jumps")]
     for i in range(1, levels):

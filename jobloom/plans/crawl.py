@@ -18,7 +18,7 @@ from jobloom.functions.urls import request_key, strip_trailing_slashes
 from jobloom.operators import dedup, discovery, enrich, listings, normalize, stats
 from jobloom.rules import CANONICAL_COLUMNS, DEFAULT_AS_OF, DEFAULT_MAX_PAGES, DEFAULT_VENDOR
 from jobloom.session import materialize
-from jobloom.sources.captures import latest_captures, with_kind
+from jobloom.sources.captures import latest_captures, latest_responses
 from jobloom.sources.site_list import read_site_list
 
 JOB_KEY = ["site_ord", "page_ord", "item_ord"]
@@ -53,7 +53,7 @@ class CrawlRun:
     @cached_property
     def responses(self) -> DataFrame:
         """Latest capture per request with kind and parsed body; read by every later stage."""
-        return materialize(with_kind(self.latest), "responses")
+        return materialize(latest_responses(self.captures), "responses")
 
     # Discovery -----------------------------------------------------------
     @cached_property
@@ -96,11 +96,11 @@ class CrawlRun:
 
     @cached_property
     def json_details(self) -> DataFrame:
-        return enrich.json_detail_fields(self.winners, self.responses, self.listings)
+        return enrich.json_detail_fields(self.winners, self.responses, self.listings, self.captures)
 
     @cached_property
     def html_details(self) -> DataFrame:
-        return enrich.html_detail_fields(self.winners, self.responses, self.listings)
+        return enrich.html_detail_fields(self.winners, self.responses, self.listings, self.captures)
 
     @cached_property
     def enriched(self) -> DataFrame:

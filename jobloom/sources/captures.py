@@ -14,6 +14,9 @@ from jobloom.functions.json import parse_json_strict
 from jobloom.functions.urls import host, request_key
 from jobloom.rules import METHODS, STAGES
 
+# A JSON text whose top-level value is falsy: {}, [], null, false, "" or zero.
+FALSY_JSON = r'^[ \t\r\n]*(\{[ \t\r\n]*\}|\[[ \t\r\n]*\]|null|false|""|-?0(\.0+)?([eE][+-]?[0-9]+)?)[ \t\r\n]*$'
+
 CAPTURE_COLUMNS = (
     "capture_id", "request_key", "stage", "method", "url", "params", "status",
     "content_type", "body", "fetched_at", "arrived_at",
@@ -64,7 +67,49 @@ def with_kind(latest: DataFrame) -> DataFrame:
         latest.withColumn("doc", F.when(ok & wants_json, parse_json_strict(F.col("body"))))
         .withColumn("kind", kind)
         .withColumn("is_object", F.col("doc").isNotNull() & F.col("body").rlike(r"^[ \t\r\n]*\{"))
+        .withColumn("usable", (F.col("kind") == "html")
+                    | ((F.col("kind") == "json") & ~F.col("body").rlike(FALSY_JSON)))
+    )
+
+
+# Stages whose bodies later stages read for almost every request. Detail
+# bodies are read only for each job's winning page.
+BODY_STAGES = ("landing", "probe", "list")
+
+
+def latest_responses(captures: DataFrame) -> DataFrame:
+    """Latest capture per request with its kind, for the stages of a run.
+
+    kind, doc and usable depend on the capture alone, so they are computed
+    per capture before deduplication, where no shuffle is involved. Detail
+    bodies are then left out: the aggregation shuffles, and the result
+    stores, only narrow rows for the detail stages, which hold most of the
+    bytes. Winning detail pages are read back by capture_id
+    (detail_bodies).
+    """
+    classified = with_kind(captures)
+    keep = F.col("stage").isin(*BODY_STAGES)
+    slim = classified.select(
+        *[c for c in CAPTURE_COLUMNS if c != "body"],
+        F.when(keep, F.col("body")).alias("body"),
+        F.when(keep, F.col("doc")).alias("doc"),
+        "kind", "is_object", "usable",
+    )
+    cols = [c for c in slim.columns if c != "request_key"]
+    latest = slim.groupBy("request_key").agg(
+        F.max_by(F.struct(*cols), F.struct("fetched_at", "capture_id")).alias("c")
     )
+    return latest.select("request_key", *[F.col("c")[c].alias(c) for c in cols])
+
+
+def detail_bodies(captures: DataFrame, capture_ids: DataFrame) -> DataFrame:
+    """(capture_id, body, doc, is_object) of the given detail captures, parsed again."""
+    bodies = captures.where(~F.col("stage").isin(*BODY_STAGES)).select("capture_id", "body")
+    picked = bodies.join(capture_ids.select("capture_id").distinct(), "capture_id", "left_semi")
+    doc = parse_json_strict(F.col("body"))
+    return picked.select(
+        "capture_id", "body", doc.alias("doc"),
+    ).withColumn("is_object", F.col("doc").isNotNull() & F.col("body").rlike(r"^[ \t\r\n]*\{"))
 
 
 def classify_responses(captures: DataFrame) -> DataFrame:

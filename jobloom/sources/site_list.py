@@ -13,9 +13,17 @@ from jobloom.functions.text import py_strip
 
 
 def read_text_site_list(spark: SparkSession, path: str) -> DataFrame:
-    """(line_no, line) rows of a UTF-8 text file; line_no counts from 0 in file order."""
+    """(line_no, line) rows of a UTF-8 text file; line_no counts from 0 in file order.
+
+    The file is read whole so line order survives; a final line break ends
+    the last line rather than starting an empty one, and a '\\r' before a
+    line break is dropped.
+    """
     whole = spark.read.text(path, wholetext=True)
-    return whole.select(F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line")).select(
+    text = F.col("value")
+    lines = F.split(text, "\n", -1)
+    lines = F.when(F.endswith(text, F.lit("\n")), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+    return whole.select(F.posexplode(lines).alias("line_no", "line")).select(
         F.col("line_no").cast("long"), F.regexp_replace("line", "\r$", "").alias("line")
     )
 

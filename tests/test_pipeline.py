@@ -98,3 +98,13 @@ def test_detail_candidates_and_winners_match_brute_force(spark, data_root, folde
     assert got_c == want_c
     got_w = {(r.site_ord, r.page_ord, r.item_ord): (r.rank, r.request_key, r.kind) for r in run.winners.collect()}
     assert got_w == want_w
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_listing_items_are_canonical_json(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    run = CrawlRun(tables.site_lines(spark, path), tables.captures(spark, path))
+    for r in run.listings.select("item").collect():
+        obj = _json.loads(r.item)
+        assert isinstance(obj, dict)
+        assert r.item == _json.dumps(obj, sort_keys=True, separators=(",", ":"), ensure_ascii=False)

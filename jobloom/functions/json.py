@@ -79,10 +79,6 @@ def _path(key: str) -> str:
     return "$['" + key.replace("'", "\\'") + "']"
 
 
-def is_present(v: Column) -> Column:
-    return v.isNotNull()
-
-
 def is_non_null(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobloom import tables
 from jobloom.operators import dedup, discovery, enrich, listings, normalize, reports, stats
 from jobloom.plans.crawl import JOB_KEY, CrawlRun
-from jobloom.rules import CANONICAL_COLUMNS, DEFAULT_AS_OF
+from jobloom.rules import DEFAULT_AS_OF
 from jobloom.sources import captures as cap
 from jobloom.sources import site_list as sl
 from jobloom.session import work_path

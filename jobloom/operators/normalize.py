@@ -12,7 +12,7 @@ from jobloom.functions.dates import parse_posting_date
 from jobloom.functions.markup import html_to_text_udf
 from jobloom.functions.text import collapse_ws, py_strip
 from jobloom.functions.urls import site_from_url
-from jobloom.rules import CANONICAL_COLUMNS, DEFAULT_AS_OF, FIELD_ALIASES, SOURCE_SITE_URL_KEYS
+from jobloom.rules import DEFAULT_AS_OF, FIELD_ALIASES, SOURCE_SITE_URL_KEYS
 
 JOB_KEY = ["site_ord", "page_ord", "item_ord"]
 MAPPED_FIELDS = ("job_id", "title", "location", "apply_url", "description_html", "date_raw")
@@ -99,8 +99,3 @@ def normalize_postings(enriched: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) ->
         description_text(F.col("description_html")).alias("description_text"),
         parse_posting_date(F.col("date_raw"), as_of).alias("date_posted"),
     )
-
-
-def canonical(df: DataFrame) -> DataFrame:
-    """Only the eight canonical columns, in order."""
-    return df.select(*CANONICAL_COLUMNS)

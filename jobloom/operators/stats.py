@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import py_strip
 from jobloom.rules import NO_ENDPOINT_MESSAGE
-from jobloom.sources.stats_history import STAT_RECORDS_SQL, STATS_COLUMNS, stat_records
+from jobloom.sources.stats_history import STAT_RECORDS_SQL, stat_records
 
 
 def site_run_stats(sites: DataFrame, endpoints: DataFrame, pages: DataFrame, accepted: DataFrame,
@@ -78,10 +78,6 @@ def stats_as_history_rows(stats: DataFrame) -> DataFrame:
     )
 
 
-def _nullify(c: str):
-    return F.when(F.col(c) != "", F.col(c))
-
-
 def latest_site_status(history: DataFrame) -> DataFrame:
     """The most recent record per site; on a tie in time failure wins, then the larger error text."""
     rec = stat_records(history)
@@ -159,11 +155,6 @@ def error_message_summary(history: DataFrame) -> DataFrame:
     )
 
 
-def append_run_stats(history: DataFrame, stats: DataFrame) -> DataFrame:
-    """The whole history, unchanged, followed by this run's rows as text."""
-    return history.select(*STATS_COLUMNS).unionByName(stats_as_history_rows(stats))
-
-
 def site_status_changes(stats: DataFrame, latest: DataFrame) -> DataFrame:
     """Sites whose outcome in this run differs from their latest recorded one."""
     first = stats.groupBy("site_url").agg(

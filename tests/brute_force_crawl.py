@@ -100,7 +100,7 @@ def fold(v):
     return ("" if v is None else v).lower().strip()
 
 
-class ReferenceCrawl:
+class BruteForceCrawl:
     def __init__(self, folder: str, as_of=rules.DEFAULT_AS_OF, enrich=True, max_pages=rules.DEFAULT_MAX_PAGES):
         self.as_of = as_of
         lines = pq.read_table(f"{folder}/site_list.parquet").to_pylist()

@@ -7,7 +7,7 @@ import os
 import pytest
 import json as _json
 
-from reference_crawl import ReferenceCrawl
+from brute_force_crawl import BruteForceCrawl
 
 from jobloom import tables
 from jobloom.plans.crawl import CrawlRun
@@ -26,7 +26,7 @@ def test_feed_matches_brute_force(spark, data_root, folder, enrich):
     path = os.path.join(data_root, folder)
     run = CrawlRun(tables.site_lines(spark, path), tables.captures(spark, path), enrich_details=enrich)
     got = sorted((_key(r.asDict()) for r in run.feed.collect()), key=repr)
-    want = sorted((_key(r) for r in ReferenceCrawl(path, enrich=enrich).feed()), key=repr)
+    want = sorted((_key(r) for r in BruteForceCrawl(path, enrich=enrich).feed()), key=repr)
     assert len(got) == len(want)
     assert got == want
 
@@ -36,7 +36,7 @@ def test_normalized_rows_match_brute_force(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     run = CrawlRun(tables.site_lines(spark, path), tables.captures(spark, path))
     got = {(r.site_ord, r.page_ord, r.item_ord): _key(r.asDict()) for r in run.normalized.collect()}
-    want = {(r["site_ord"], r["page_ord"], r["item_ord"]): _key(r) for r in ReferenceCrawl(path).normalized()}
+    want = {(r["site_ord"], r["page_ord"], r["item_ord"]): _key(r) for r in BruteForceCrawl(path).normalized()}
     assert set(got) == set(want)
     diffs = [(k, got[k], want[k]) for k in sorted(got) if got[k] != want[k]]
     assert diffs == []
@@ -46,7 +46,7 @@ def test_normalized_rows_match_brute_force(spark, data_root, folder):
 def test_site_stats_and_stop_reasons_match_brute_force(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     run = CrawlRun(tables.site_lines(spark, path), tables.captures(spark, path))
-    ref = ReferenceCrawl(path)
+    ref = BruteForceCrawl(path)
     kept = {}
     for r in ref.feed():
         kept[r["site_ord"]] = kept.get(r["site_ord"], 0) + 1
@@ -70,7 +70,7 @@ def test_site_stats_and_stop_reasons_match_brute_force(spark, data_root, folder)
 def test_pending_requests_match_brute_force(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     run = CrawlRun(tables.site_lines(spark, path), tables.captures(spark, path))
-    want, per_site = ReferenceCrawl(path).pending()
+    want, per_site = BruteForceCrawl(path).pending()
     got = {r.request_key: (r.stage, r.method, r.url, r.params) for r in run.pending_requests().collect()}
     assert got == {k: (v[0], v[1], v[2], v[3]) for k, v in want.items()}
     progress = {r.site_ord: r.pending for r in run.progress().collect()}
@@ -79,11 +79,11 @@ def test_pending_requests_match_brute_force(spark, data_root, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_detail_candidates_and_winners_match_brute_force(spark, data_root, folder):
-    from reference_crawl import rkey
+    from brute_force_crawl import rkey
 
     path = os.path.join(data_root, folder)
     run = CrawlRun(tables.site_lines(spark, path), tables.captures(spark, path))
-    ref = ReferenceCrawl(path)
+    ref = BruteForceCrawl(path)
     items = {(r.site_ord, r.page_ord, r.item_ord): (r.site_url, r.item) for r in run.listings.collect()}
     want_c, want_w = set(), {}
     for key, (site, item) in items.items():

@@ -19,7 +19,7 @@ from jobloom.plans.crawl import JOB_KEY, CrawlRun
 from jobloom.rules import DEFAULT_AS_OF
 from jobloom.sources import captures as cap
 from jobloom.sources import site_list as sl
-from jobloom.session import work_path
+from jobloom.session import configure, work_path
 from jobloom.sources.stats_history import load_stats_history as _load_history
 
 
@@ -381,8 +381,8 @@ def stream_latest_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Latest capture per request maintained from the capture stream by upserts."""
     from jobloom.streaming.captures import stream_latest_captures as run_stream
 
+    configure(spark)
     root = work_path(spark, "stream-latest")
-    tables.captures(spark, folder)
     return run_stream(spark, _captures_path(folder), f"{root}/table", f"{root}/checkpoint")
 
 
@@ -390,8 +390,8 @@ def stream_capture_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Captures per host and fetch hour, counted from the capture stream."""
     from jobloom.streaming.captures import stream_capture_counts as run_stream
 
+    configure(spark)
     root = work_path(spark, "stream-counts")
-    tables.captures(spark, folder)
     return run_stream(spark, _captures_path(folder), f"{root}/table", f"{root}/checkpoint")
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm import conversations, quality_rules, sharding
+from jobloom.llm import bpe, conversations, line_dedup, quality_rules, sharding, simhash, toxicity
 from jobloom.session import configure
 
 
@@ -39,3 +39,38 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Render each logged conversation once, in its longest form."""
     return conversations.format_chats(_table(spark, folder, "conversations"))
+
+
+def _fold(doc_id: str = "doc_id") -> Column:
+    """One of five parts of the documents, by the id's checksum."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5, F.lit(0))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; the documents of part 0 are held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(_fold() != 0)
+    scored = toxicity.score(docs, toxicity.train(docs, labels))
+    return scored.select("doc_id", (_fold() == 0).alias("held_out"), F.col("toxicity").alias("score"),
+                         F.when(F.col("toxicity") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the 50k byte-level vocabulary, decode it again, and return digests of both."""
+    ranks = bpe.read_ranks()
+    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
+    return bpe.decode(encoded, ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete runs of lines that an earlier document holds, and return all documents with what is left of them."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and name the group of near-copies it belongs to."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

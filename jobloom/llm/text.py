@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words are runs of anything but the six ASCII white-space characters.
 SPACES = " \t\n\x0b\f\r"
+# bytes.split() and bytes.lower() know just these and A-Z.
 SPACE_RUN = r"[\x20\x09-\x0D]+"
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-LOWER = UPPER.lower()
-ASCII_LOWER = str.maketrans(UPPER, LOWER)
 
 
-def lower_words(text: str | None) -> list[str]:
-    """The words of a text with A-Z in lower case; none for a null text."""
-    return WORD.findall(text.translate(ASCII_LOWER)) if text else []
+def lower_words(text: str | None) -> list[bytes]:
+    """The words of a text in UTF-8 with A-Z in lower case; none for a null text."""
+    return text.encode("utf-8", "surrogatepass").lower().split() if text else []
 
 
 def words(text: Column) -> Column:

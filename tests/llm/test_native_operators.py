@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from jobloom.llm import conversations, quality_rules, sharding
-from jobloom.llm.text import WORD
+
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def test_hypergeometric_has_the_right_distribution():

@@ -33,8 +33,8 @@ from pyspark.sql import types as T
 from jobloom.llm.text import without
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 400_000  # per Python process; about 80 MB
-CHUNK_CHARS = 4_000_000  # texts are cut into pieces together up to this many characters
+CACHED_PIECES = 300_000  # per Python process; about 60 MB
+CHUNK_CHARS = 1_000_000  # texts are cut into pieces together up to this many characters
 STRETCH = 1024  # characters that the automaton follows one after another
 
 # Symbols: letter, number, other visible character, white space; then with a look ahead: the last

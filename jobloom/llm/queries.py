@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm import bpe, conversations, line_dedup, quality_rules, sharding, simhash, toxicity
+from jobloom.llm import bpe, conversations, line_dedup, lm_score, quality_rules, sharding, simhash, toxicity
 from jobloom.session import configure
 
 
@@ -74,3 +74,10 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and name the group of near-copies it belongs to."""
     found = simhash.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a subword model; the documents of part 1 are held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", (_fold() != 1).alias("learn"))
+    return lm_score.score_texts(docs, lm_score.read_pieces()).withColumn("held_out", ~F.col("learn")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 # - UTC: capture times, hour buckets and epoch dates are defined in UTC;
 # - duplicate JSON keys keep their last value, as JSON readers commonly do;
 # - adaptive execution with skew-join splitting, because one site may hold a
-#   large share of all pages, jobs and detail requests.
+#   large share of all pages, jobs and detail requests;
+# - few rows in an Arrow batch, because a page or document may be large, and
+#   Python holds a batch as a whole.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 # How many iterations of an iterative plan run before its lineage is cut.

@@ -11,14 +11,13 @@ automaton's state is a function from state to state; there are few such
 functions, they are numbered, and putting two together is a table lookup. So
 all stretches are followed at the same time, and joined afterwards.
 
-Pieces are then merged pair by pair in the order of the vocabulary's ranks.
+The pairs in a piece are then merged in the order of the vocabulary's ranks.
 The ids of a piece are remembered, since most pieces are frequent words.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 import unicodedata
 from collections.abc import Iterator
@@ -27,14 +26,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from jobloom.llm.text import without
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 300_000  # per Python process; about 60 MB
+CACHED_PIECES = 1_000_000  # per Python process; about 150 MB
 CHUNK_CHARS = 1_000_000  # texts are cut into pieces together up to this many characters
+MARK = "\uffff"  # no character; stands between pieces that are merged together
 STRETCH = 1024  # characters that the automaton follows one after another
 
 # Symbols: letter, number, other visible character, white space; then with a look ahead: the last
@@ -132,94 +133,86 @@ def piece_starts(text: str, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts.T.reshape(-1)[:len(symbols)])
 
 
-class Vocabulary(dict):
-    """Ids of pieces as packed 32-bit integers, merged when first asked for; and bytes of ids."""
+def _hashes(text: str, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each piece, given where pieces start.
+
+    A polynomial of the characters: differences of its running sum over the
+    text, divided by the power at which each piece starts.
+    """
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    powers = _powers(1 << len(points).bit_length())
+    so_far = np.zeros(len(points) + 1, np.uint64)
+    np.cumsum((points + np.uint64(1)) * powers[0, :len(points)], out=so_far[1:])
+    return np.diff(so_far[np.append(starts, len(points))]) * powers[1, starts]
+
+
+@lru_cache(maxsize=2)
+def _powers(n: int) -> np.ndarray:
+    """The first n powers of an odd number and of its inverse, modulo 2**64."""
+    base = 0x9E3779B97F4A7C15
+    return np.array([np.cumprod(np.full(n, b, np.uint64)) for b in (base, pow(base, -1, 2**64))])
+
+
+class Vocabulary:
+    """Encodes and decodes; remembers the ids of pieces that it has merged."""
 
     def __init__(self, ranks_file: bytes):
-        super().__init__()
-        self.ranks = {base64.b64decode(token): int(rank)
-                      for token, rank in (line.split() for line in ranks_file.splitlines() if line)}
-        size = max(self.ranks.values()) + 1
+        ranks = {base64.b64decode(token): int(rank)
+                 for token, rank in (line.split() for line in ranks_file.splitlines() if line)}
+        size = max(ranks.values()) + 1
+        # The pattern leaves each piece whole, so the library only merges its pairs.
+        self.library = tiktoken.Encoding(
+            "pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={MARK: size})
         tokens = [b""] * size
-        for token, rank in self.ranks.items():
+        for token, rank in ranks.items():
             tokens[rank] = token
         self.lengths = np.array([len(t) for t in tokens], np.int64)
         self.places = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
-
-    def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode("utf-8", "surrogatepass")
-        ids = [self.ranks[raw]] if raw in self.ranks else self._merged(raw)
-        packed = np.array(ids, np.int32).tobytes()
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        if len(piece) <= 64:
-            self[piece] = packed
-        return packed
-
-    def _merged(self, raw: bytes) -> list[int]:
-        """Join the neighbours of lowest rank, the leftmost first, until none can be joined."""
-        ranks = self.ranks
-        if len(raw) > 64:
-            return self._merged_long(raw)
-        parts = [raw[i:i + 1] for i in range(len(raw))]
-        none = len(ranks) + 1
-        pairs = [ranks.get(a + b, none) for a, b in pairwise(parts)]
-        while pairs:
-            best = min(pairs)
-            if best == none:
-                break
-            i = pairs.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del pairs[i]
-            if i < len(pairs):
-                pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
-            if i:
-                pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
-        return [ranks[p] for p in parts]
-
-    def _merged_long(self, raw: bytes) -> list[int]:
-        """The same with a heap, for pieces of any length: time grows little faster than the piece."""
-        n = len(raw)
-        end, before = list(range(1, n + 1)), list(range(-1, n))  # of the part that starts here
-        heap: list[tuple[int, int, int]] = []
-
-        def offer(i: int) -> None:
-            if i >= 0 and end[i] < n:
-                stop = end[end[i]]
-                if (rank := self.ranks.get(raw[i:stop])) is not None:
-                    heapq.heappush(heap, (rank, i, stop))
-
-        for i in range(n):
-            offer(i)
-        while heap:
-            _, i, stop = heapq.heappop(heap)
-            middle = end[i]
-            if middle in (0, n) or end[middle] != stop:  # one of the two has been joined to another part
-                continue
-            end[i], end[middle] = stop, 0
-            if stop < n:
-                before[stop] = i
-            offer(i)
-            offer(before[i])
-        ids, i = [], 0
-        while i < n:
-            ids.append(self.ranks[raw[i:end[i]]])
-            i = end[i]
-        return ids
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, packed."""
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[int, int] = {}  # number of each piece, by its hash
+        self.ids, self.ends = np.array([], np.int32), np.array([0])  # ids of all pieces in a row
+
+    def _merge(self, hashes: list[int], pieces: list[str]) -> None:
+        """Remember new pieces. The library merges them in one call, marks between them."""
+        if MARK in "".join(pieces):
+            merged = [self.library.encode_ordinary(p) for p in pieces]
+            ids, lengths = np.array([i for m in merged for i in m], np.int32), [len(m) for m in merged]
+        else:
+            ids = np.array(self.library.encode(MARK.join(pieces), allowed_special={MARK}), np.int32)
+            marks = ids == self.library.max_token_value
+            lengths = np.diff(np.concatenate([[-1], np.flatnonzero(marks), [len(ids)]])) - 1
+            ids = ids[~marks]
+        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes)), strict=True))
+        self.ids = np.append(self.ids, ids)
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(lengths))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many ids each text has."""
         joined = "\n".join(texts) + "\n"
         ends = np.cumsum([len(t) + 1 for t in texts]) - 1
         starts = piece_starts(joined, ends)
-        cuts = np.searchsorted(starts, ends).tolist()
-        places, packed, at = starts.tolist(), [], 0
-        for cut in cuts:
-            own = places[at:cut + 1]  # the end of the text starts a piece, too
-            packed.append(b"".join([self[joined[a:b]] for a, b in pairwise(own)]))
-            at = cut + 1
-        return packed
+        hashes = _hashes(joined, starts)
+        # The characters between texts are pieces of their own; they go.
+        cuts = np.searchsorted(starts, ends)
+        stops = np.append(starts[1:], len(joined))
+        distinct, first, which = np.unique(np.delete(hashes, cuts), return_index=True, return_inverse=True)
+        starts, stops = np.delete(starts, cuts), np.delete(stops, cuts)
+        if len(self.known) + len(distinct) > CACHED_PIECES:
+            self._forget()
+        asked = distinct.tolist()
+        new = [k for k, h in enumerate(asked) if h not in self.known]
+        if new:
+            at = first[new]
+            self._merge([asked[k] for k in new],
+                        [joined[a:b] for a, b in zip(starts[at].tolist(), stops[at].tolist(), strict=True)])
+        numbers = np.fromiter(map(self.known.__getitem__, asked), np.int64, len(asked))[which]
+        lengths = self.ends[numbers + 1] - self.ends[numbers]
+        offsets = np.append(0, np.cumsum(lengths))
+        ids = self.ids[np.repeat(self.ends[numbers] - offsets[:-1], lengths) + np.arange(offsets[-1])]
+        return ids, np.diff(offsets[np.append(0, cuts - np.arange(len(cuts)))])
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of the ids in a row, and where each id's bytes start and the last ones end."""
@@ -230,7 +223,7 @@ class Vocabulary(dict):
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(ranks_file: bytes) -> Vocabulary:
+def vocabulary(ranks_file: bytes) -> Vocabulary:
     return Vocabulary(ranks_file)
 
 
@@ -240,7 +233,7 @@ def read_ranks(folder: str | None = None) -> bytes:
         return file.read()
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
+def chunks(texts: list[str]) -> Iterator[list[str]]:
     chunk, size = [], 0
     for text in texts:
         chunk.append(text)
@@ -262,12 +255,12 @@ def encode(docs: DataFrame, ranks_file: bytes, text: str = "text") -> DataFrame:
     place = [c.lower() for c in own.columns].index(text.lower())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(ranks_file)
+        encoder = vocabulary(ranks_file)
         for batch in batches:
             texts = [t or "" for t in batch.column(place).to_pylist()]
-            packed = [ids for chunk in _chunks(texts) for ids in vocabulary.encode(chunk)]
-            offsets = np.append(0, np.cumsum([len(p) // 4 for p in packed])).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            found = [encoder.encode(chunk) for chunk in chunks(texts)]
+            offsets = np.append(0, np.cumsum(np.concatenate([n for _, n in found]))).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([ids for ids, _ in found])))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
 
     return own.mapInArrow(run, T.StructType([*own.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
@@ -287,9 +280,9 @@ def decode(encoded: DataFrame, ranks_file: bytes, offsets: bool = False) -> Data
         added.append(T.StructField("offsets", T.ArrayType(T.LongType())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(ranks_file)
+        encoder = vocabulary(ranks_file)
         for batch in batches:
-            rows = [vocabulary.decode(np.array([], np.int32) if ids.as_py() is None else ids.values.to_numpy())
+            rows = [encoder.decode(np.array([], np.int32) if ids.as_py() is None else ids.values.to_numpy())
                     for ids in batch.column(place)]
             new = [pa.array([found.tobytes() for found, _ in rows], pa.binary())]
             if offsets:

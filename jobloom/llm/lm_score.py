@@ -36,7 +36,7 @@ SMOOTHING = 0.1  # added to each piece's count
 ROUNDS = 3  # of learning the pieces' probabilities
 LANGUAGES = 8  # with word counts of their own; the rest of the corpus counts as one more
 PRIOR = 100_000  # words that the whole corpus counts for in each language
-FREQUENT = 200_000  # words whose scores every Python process holds; others are joined
+FREQUENT = 100_000  # words whose scores every Python process holds; others are joined
 
 
 def read_pieces(folder: str | None = None) -> list[str]:
@@ -265,7 +265,14 @@ def score_texts(docs: DataFrame, pieces: list[str]) -> DataFrame:
     columns = ["n", *[f"s{k}" for k in kinds]]
     rated = materialize(words.mapInPandas(
         rate, "hash long, total long, n long, " + ", ".join(f"s{k} double" for k in kinds)), "word-scores")
-    frequent = rated.orderBy(F.desc("total"), "hash").limit(FREQUENT).toPandas()
+    size_class = F.floor(8 * F.log2("total"))
+    least, held = 0, 0
+    for row in rated.groupBy(size_class.alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("size")).collect():
+        held += row["n"]
+        if held > FREQUENT:
+            least = row["size"] + 1
+            break
+    frequent = rated.where(size_class >= least).toPandas()
     places = {h: i for i, h in enumerate(frequent["hash"])}
     table = frequent[columns].to_numpy(np.float64)
     sums = ["known", "base", *[f"s{k}" for k in kinds]]

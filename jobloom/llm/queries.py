@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm import bpe, conversations, line_dedup, lm_score, quality_rules, sharding, simhash, toxicity
-from jobloom.session import configure
+from jobloom.llm import (
+    bpe,
+    conversations,
+    decontaminate,
+    line_dedup,
+    lm_score,
+    quality_rules,
+    sharding,
+    simhash,
+    token_shards,
+    toxicity,
+)
+from jobloom.session import configure, work_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +92,15 @@ def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", (_fold() != 1).alias("learn"))
     return lm_score.score_texts(docs, lm_score.read_pieces()).withColumn("held_out", ~F.col("learn")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it was found."""
+    items = _table(spark, folder, "benchmark").select("item_id", *decontaminate.split_answer())
+    return decontaminate.find_leaks(_table(spark, folder, "documents").select("doc_id", "text"), items)
+
+
+def write_token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token ids in training order, and return the place of every sequence."""
+    docs = _table(spark, folder, "documents")
+    return token_shards.write_shards(docs, bpe.read_ranks(), work_path(spark, "token-shards"))

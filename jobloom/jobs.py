@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom import tables
-from jobloom.operators import dedup, discovery, enrich, listings, normalize, reports, stats
+from jobloom.operators import dedup, discovery, enrich, listings, normalize, reports, run_reports, stats
 from jobloom.plans.crawl import JOB_KEY, CrawlRun
 from jobloom.rules import DEFAULT_AS_OF
 from jobloom.sources import captures as cap
@@ -27,6 +27,11 @@ def _run(spark: SparkSession, folder: str, **kw) -> CrawlRun:
     return CrawlRun(tables.site_lines(spark, folder), tables.captures(spark, folder), **kw)
 
 
+def _listed(spark: SparkSession, folder: str) -> CrawlRun:
+    """A run without detail pages, for all that depends on titles, places, dates, sites and counts alone."""
+    return _run(spark, folder, enrich_details=False)
+
+
 # Site list ---------------------------------------------------------------
 
 def read_site_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +224,7 @@ def normalize_postings(spark: SparkSession, folder: str) -> DataFrame:
 # Dedup -------------------------------------------------------------------
 
 def opening_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).fingerprinted.select(*JOB_KEY, "fingerprint")
+    return _listed(spark, folder).fingerprinted.select(*JOB_KEY, "fingerprint")
 
 
 def deduplicate_openings(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,38 +232,38 @@ def deduplicate_openings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_rate_by_site(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, folder)
+    run = _listed(spark, folder)
     return dedup.duplicate_rate_by_site(run.sites, run.normalized, run.kept)
 
 
 def seen_overlap_by_site(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.seen_overlap_by_site(_run(spark, folder).kept, tables.seen_fingerprints(spark, folder))
+    return dedup.seen_overlap_by_site(_listed(spark, folder).kept, tables.seen_fingerprints(spark, folder))
 
 
 def cross_site_repeat_openings(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.cross_site_repeat_openings(_run(spark, folder).feed)
+    return dedup.cross_site_repeat_openings(_listed(spark, folder).feed)
 
 
 def approx_distinct_openings_by_site(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_distinct_openings_by_site(_run(spark, folder).fingerprinted)
+    return reports.approx_distinct_openings_by_site(_listed(spark, folder).fingerprinted)
 
 
 # Feed reports -------------------------------------------------------------
 
 def openings_per_site(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.openings_per_site(_run(spark, folder, enrich_details=False).feed)
+    return reports.openings_per_site(_listed(spark, folder).feed)
 
 
 def postings_by_posted_week(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.postings_by_posted_week(_run(spark, folder).feed)
+    return reports.postings_by_posted_week(_listed(spark, folder).feed)
 
 
 def postings_by_location(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.postings_by_location(_run(spark, folder).feed)
+    return reports.postings_by_location(_listed(spark, folder).feed)
 
 
 def top_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_titles(_run(spark, folder).feed)
+    return reports.top_titles(_listed(spark, folder).feed)
 
 
 def stale_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,7 +279,7 @@ def absolute_apply_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posting_age_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.posting_age_percentiles(_run(spark, folder).feed)
+    return reports.posting_age_percentiles(_listed(spark, folder).feed)
 
 
 # Statistics --------------------------------------------------------------
@@ -284,13 +289,13 @@ def site_run_stats(spark: SparkSession, folder: str) -> DataFrame:
     from jobloom.session import materialize
     from jobloom.sources.sinks import append_stats_csv
 
-    rows = materialize(_run(spark, folder).site_stats)
+    rows = materialize(_listed(spark, folder).site_stats)
     append_stats_csv(stats.stats_as_history_rows(rows), work_path(spark, "stats-history"))
     return rows
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).summary
+    return _listed(spark, folder).summary
 
 
 def load_stats_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,7 +323,7 @@ def error_message_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_status_changes(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, folder)
+    run = _listed(spark, folder)
     return stats.site_status_changes(run.site_stats, stats.latest_site_status(tables.stats_history(spark, folder)))
 
 
@@ -366,7 +371,42 @@ def append_run_stats(spark: SparkSession, folder: str) -> DataFrame:
     from jobloom.plans.run import append_history
 
     history = tables.stats_history(spark, folder)
-    return append_history(spark, history, _run(spark, folder), work_path(spark, "stats-history"))
+    return append_history(spark, history, _listed(spark, folder), work_path(spark, "stats-history"))
+
+
+# Scheduling the next run ---------------------------------------------------
+
+def refetch_plan(spark: SparkSession, folder: str, as_of: _dt.date = DEFAULT_AS_OF, max_age_days: int = 14) -> DataFrame:
+    """Requests to fetch again, because they failed or are too old, ranked per host."""
+    return run_reports.refetch_plan(tables.captures(spark, folder), as_of, max_age_days)
+
+
+def site_listing_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's jobs against its latest successful run, to spot listings that shrank."""
+    run = _listed(spark, folder)
+    return run_reports.site_listing_growth(run.sites, run.summary, run.listing_stop_reasons(),
+                                           tables.stats_history(spark, folder))
+
+
+def endpoint_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites whose endpoint is no longer the one that last worked."""
+    run = _listed(spark, folder)
+    return run_reports.endpoint_changes(run.sites, run.endpoints, run.summary, tables.stats_history(spark, folder))
+
+
+def detail_winner_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each kind of detail candidate wins, per site."""
+    run = _run(spark, folder)
+    return run_reports.detail_winner_ranks(run.sites, run.candidates, run.winners, run.captures)
+
+
+def script_inspection_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """What switching script inspection off would change, per site."""
+    run = _run(spark, folder)
+    plain = _run(spark, folder, inspect_scripts=False)
+    plain.responses = run.responses  # read the captures once
+    return run_reports.script_inspection_effect(run.sites, run.captures, (run.probe_plan, run.endpoints),
+                                                (plain.probe_plan, plain.endpoints))
 
 
 # Streams -------------------------------------------------------------------

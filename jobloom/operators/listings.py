@@ -84,10 +84,12 @@ def listing_page_signals(responses: DataFrame) -> DataFrame:
     )
 
 
-def site_pages(endpoints: DataFrame, responses: DataFrame) -> DataFrame:
+def site_pages(endpoints: DataFrame, responses: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """Every captured list request to a site's endpoint with its page facts.
 
-    (site_ord, request_key, params, kind, jobs, n_jobs, has_more, next_cursor).
+    (site_ord, request_key, params, kind, jobs, n_jobs, has_more, next_cursor,
+    jobs_digest). The digest tells whether a site ignores page numbers; only
+    the first page and those beyond max_pages have one.
     The join is on (url, method): all pages of one site share that key, so a
     very large site is one skewed key; adaptive execution splits it, and the
     endpoint side holds one row per site.
@@ -99,9 +101,11 @@ def site_pages(endpoints: DataFrame, responses: DataFrame) -> DataFrame:
     joined = lists.join(ep, ["url", "method"])
     usable = (F.col("kind") == "json") & F.col("is_object")
     jobs = F.when(usable, job_array(F.col("doc"), F.col("detected_schema_keys")))
+    page = F.col("params")["page"].try_cast("long")
     return joined.select(
         "site_ord", "request_key", "params", "kind",
         jobs.alias("jobs"),
+        F.when((page == 1) | (page > max_pages), F.xxhash64(F.to_json(jobs))).alias("jobs_digest"),
         F.coalesce(F.size(F.filter(jobs, J.is_object)), F.lit(0)).cast("int").alias("n_jobs"),
         F.when(usable, has_more(F.col("doc"), F.col("params"))).alias("has_more"),
         F.when(usable, next_cursor(F.col("doc"))).alias("next_cursor"),
@@ -142,11 +146,11 @@ def _numbered(pages: DataFrame, endpoints: DataFrame, ptype: str) -> DataFrame:
     return (
         pages.join(sites, "site_ord", "left_semi")
         .where(well_formed)
-        .select("site_ord", n.cast("long").alias("n"), "request_key", "kind", "n_jobs", "has_more")
+        .select("site_ord", n.cast("long").alias("n"), "request_key", "kind", "n_jobs", "has_more", "jobs_digest")
     )
 
 
-def _prefix_chain(numbered: DataFrame, sites: DataFrame, ends_after: Column, max_pages: int | None) -> DataFrame:
+def _prefix_chain(numbered: DataFrame, sites: DataFrame, ends_after: Column) -> DataFrame:
     """Accepted pages of numbered chains: the unbroken prefix 1..k of good pages, up to the first end.
 
     The first gap (missing or unusable page) is the least n in {1} and
@@ -168,23 +172,31 @@ def _prefix_chain(numbered: DataFrame, sites: DataFrame, ends_after: Column, max
         .where(F.col("first_gap").isNull() | (F.col("n") < F.col("first_gap")))
         .where(F.col("first_end").isNull() | (F.col("n") <= F.col("first_end")))
     )
-    if max_pages is not None:
-        accepted = accepted.where(F.col("n") <= max_pages)
     return accepted.select("site_ord", F.col("n").cast("int").alias("page_ord"), "request_key", "n_jobs")
 
 
 def page_chains(endpoints: DataFrame, pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
-    """Accepted pages of page-numbered listings: 1, 2, ... through the first 'no more'."""
+    """Accepted pages of page-numbered listings: 1, 2, ... through the first 'no more'.
+
+    A site that ignores the page number never says 'no more': a page beyond
+    max_pages holds the jobs of page 1 again. Its listing is cut at max_pages;
+    others go on as long as they have pages.
+    """
     numbered = _numbered(pages, endpoints, "page_based")
     sites = endpoints.where(F.col("pagination_type") == "page_based").select("site_ord")
-    return _prefix_chain(numbered, sites, F.col("has_more") == F.lit(False), max_pages)
+    accepted = _prefix_chain(numbered, sites, F.col("has_more") == F.lit(False))
+    first = numbered.where(F.col("n") == 1).select("site_ord", "jobs_digest")
+    repeating = numbered.where(F.col("n") > max_pages).join(first, ["site_ord", "jobs_digest"]).select(
+        "site_ord", F.lit(True).alias("_repeats")).distinct()
+    return accepted.join(repeating, "site_ord", "left").where(
+        (F.col("page_ord") <= max_pages) | F.col("_repeats").isNull()).drop("_repeats")
 
 
 def offset_chains(endpoints: DataFrame, pages: DataFrame) -> DataFrame:
     """Accepted pages of offset listings: steps of 50 through the first short page."""
     numbered = _numbered(pages, endpoints, "offset_based")
     sites = endpoints.where(F.col("pagination_type") == "offset_based").select("site_ord")
-    return _prefix_chain(numbered, sites, F.col("n_jobs") < LIST_PAGE_SIZE, None)
+    return _prefix_chain(numbered, sites, F.col("n_jobs") < LIST_PAGE_SIZE)
 
 
 def _cursor_nodes(endpoints: DataFrame, pages: DataFrame) -> DataFrame:
@@ -325,13 +337,14 @@ def _next_request(endpoints: DataFrame, pages: DataFrame, acc: DataFrame, max_pa
         "site_ord", "site_url", "method", "endpoint", "pagination_type",
         F.coalesce(F.col("pages"), F.lit(0)).cast("int").alias("pages"),
         params.alias("params"),
-        (ended | beyond).alias("ended"),
+        ended.alias("ended"), beyond.alias("beyond"),
         F.coalesce(F.col("_used"), F.lit(False)).alias("cycle"),
     ).withColumn("request_key", request_key(F.lit("list"), F.col("method"), F.col("endpoint"), F.col("params")))
     captured = pages.select("site_ord", "request_key", F.col("kind").alias("_kind"), F.lit(True).alias("_seen"))
     looked = with_next.join(captured, ["site_ord", "request_key"], "left")
     reason = (
         F.when(F.col("ended"), "end")
+        .when(F.col("beyond"), "missing")
         .when((ptype == "cursor_based") & F.col("cycle"), "cycle")
         .when(F.col("_seen").isNull(), "missing")
         .when(F.col("_kind") == "none", "failed")
@@ -339,13 +352,16 @@ def _next_request(endpoints: DataFrame, pages: DataFrame, acc: DataFrame, max_pa
     )
     return looked.select(
         "site_ord", "site_url", "pagination_type", "pages", "method", F.col("endpoint").alias("url"), "params",
-        "request_key", reason.alias("stop_reason"),
+        "request_key", reason.alias("stop_reason"), "beyond",
     )
 
 
 def listing_stop_reasons(endpoints: DataFrame, pages: DataFrame, accepted: DataFrame,
                          max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
-    """Why each site's listing chain stopped: end, cycle, missing, failed or empty."""
+    """Why each site's listing chain stopped: end, cycle, missing, failed or empty.
+
+    A page-numbered chain with no request allowed beyond max_pages counts as missing its next page.
+    """
     return _next_request(endpoints, pages, accepted, max_pages).select(
         "site_ord", "site_url", "pagination_type", "pages", "stop_reason"
     )
@@ -356,6 +372,6 @@ def next_listing_requests(endpoints: DataFrame, pages: DataFrame, accepted: Data
     """The next listing request of every unfinished site whose next request was never captured."""
     return (
         _next_request(endpoints, pages, accepted, max_pages)
-        .where(F.col("stop_reason") == "missing")
+        .where((F.col("stop_reason") == "missing") & ~F.col("beyond"))
         .select("site_ord", "method", "url", "params", "request_key")
     )

@@ -16,8 +16,8 @@ def site_run_stats(sites: DataFrame, endpoints: DataFrame, pages: DataFrame, acc
 
     No endpoint: failure, 0 jobs, 'No endpoint detected'. An endpoint but no
     raw jobs: success with 0. Otherwise success with the jobs this listing
-    kept after run-wide dedup. error_message notes job items skipped because
-    they were not objects.
+    kept after run-wide dedup; then error_message notes job items skipped
+    because they were not objects.
     """
     raw = listings.groupBy("site_ord").agg(F.count(F.lit(1)).alias("_raw"))
     kept_n = kept.groupBy("site_ord").agg(F.count(F.lit(1)).alias("_kept"))
@@ -44,7 +44,7 @@ def site_run_stats(sites: DataFrame, endpoints: DataFrame, pages: DataFrame, acc
         .alias("total_jobs_scraped"),
         F.col("endpoint").alias("endpoint_used"),
         F.when(~has_ep, F.lit(NO_ENDPOINT_MESSAGE))
-        .when(skipped_n > 0, F.format_string("skipped %d job items that are not JSON objects", skipped_n))
+        .when((raw_n > 0) & (skipped_n > 0), F.format_string("skipped %d job items that are not JSON objects", skipped_n))
         .alias("error_message"),
     )
 

@@ -3,7 +3,7 @@
 CrawlRun wires the operators together: site list and captures in, the
 deduplicated canonical job feed and per-site statistics out. Every attribute
 is a DataFrame built on first use, so a caller that needs only the endpoints
-gets a plan with only the discovery stages; nothing runs until an action.
+runs only the discovery stages.
 """
 
 from __future__ import annotations
@@ -30,15 +30,21 @@ class CrawlRun:
     site_lines: (line_no, line) rows of the site list.
     captures:   the capture table (one row per stored response).
     enrich_details: read detail pages (True) or use listing items only.
+    inspect_scripts: let hints in landing-page scripts order the probes (True).
+
+    Reading an attribute may start Spark jobs: stages that several others read
+    are computed once and written as work tables.
     """
 
     def __init__(self, site_lines: DataFrame, captures: DataFrame, *, as_of: _dt.date = DEFAULT_AS_OF,
-                 vendor: str = DEFAULT_VENDOR, enrich_details: bool = True, max_pages: int = DEFAULT_MAX_PAGES):
+                 vendor: str = DEFAULT_VENDOR, enrich_details: bool = True, inspect_scripts: bool = True,
+                 max_pages: int = DEFAULT_MAX_PAGES):
         self.site_lines = site_lines
         self.captures = captures
         self.as_of = as_of
         self.vendor = vendor
         self.enrich_details = enrich_details
+        self.inspect_scripts = inspect_scripts
         self.max_pages = max_pages
 
     # Sources -------------------------------------------------------------
@@ -62,7 +68,8 @@ class CrawlRun:
 
     @cached_property
     def hints(self) -> DataFrame:
-        return materialize(discovery.site_config_hints(self.scripts, self.vendor), "hints")
+        hints = discovery.site_config_hints(self.scripts, self.vendor)
+        return materialize(hints, "hints") if self.inspect_scripts else hints.where(F.lit(False))
 
     @cached_property
     def probe_plan(self) -> DataFrame:
@@ -75,7 +82,7 @@ class CrawlRun:
     # Listings ------------------------------------------------------------
     @cached_property
     def pages(self) -> DataFrame:
-        return materialize(listings.site_pages(self.endpoints, self.responses), "pages")
+        return materialize(listings.site_pages(self.endpoints, self.responses, self.max_pages), "pages")
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -210,13 +217,16 @@ class CrawlRun:
             self.listings.select(*JOB_KEY).join(self.winners.select(*JOB_KEY), JOB_KEY, "left_semi")
             .groupBy("site_ord").agg(F.count(F.lit(1)).alias("enriched_jobs"))
         )
-        pending = self.pending_by_site().groupBy("site_ord").agg(F.count(F.lit(1)).alias("pending"))
+        pending = self.pending_by_site().groupBy("site_ord").agg(F.count_distinct("request_key").alias("pending"))
+        pages = self.accepted.groupBy("site_ord").agg(F.count(F.lit(1)).alias("pages"))
+        raw = self.listings.groupBy("site_ord").agg(F.count(F.lit(1)).alias("raw_jobs"))
         base = self.sites.withColumn("_lk", landing_key)
         out = (
             base.join(html_landings, "_lk", "left")
             .join(probes, "site_ord", "left")
             .join(self.endpoints.select("site_ord", "endpoint"), "site_ord", "left")
-            .join(self.summary.select("site_ord", "pages", "raw_jobs"), "site_ord", "left")
+            .join(pages, "site_ord", "left")
+            .join(raw, "site_ord", "left")
             .join(enriched, "site_ord", "left")
             .join(pending, "site_ord", "left")
         )

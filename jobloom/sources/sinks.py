@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.sources.stats_history import STATS_COLUMNS
@@ -27,14 +28,16 @@ def write_jobs(feed: DataFrame, path: str, fmt: str = "json") -> bool:
 def append_stats_csv(rows: DataFrame, path: str) -> None:
     """Append statistics rows (all text, null as '') to the CSV history at path.
 
-    Each appended part file carries its own header line, which readers with
-    header=True skip, so the history reads back as one table with the header
-    written once per file. Commas, quotes and line breaks are quoted.
+    The first append writes the header line, in a part file of its own; later
+    ones only add rows. Commas, quotes and line breaks are quoted.
     """
     text = rows.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in STATS_COLUMNS])
+    if not _exists(rows.sparkSession, path):
+        header = rows.sparkSession.range(1).select(*[F.lit(c).alias(c) for c in STATS_COLUMNS])
+        text = header.coalesce(1).unionByName(text)
     (
         text.write.mode("append")
-        .option("header", True)
+        .option("header", False)
         .option("escape", '"')
         .option("quoteAll", False)
         .option("emptyValue", "")
@@ -42,3 +45,11 @@ def append_stats_csv(rows: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether something was written at path, which may be in any store that Spark reads."""
+    try:
+        return bool(spark.read.text(path).inputFiles())
+    except AnalysisException:
+        return False

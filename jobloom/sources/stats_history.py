@@ -14,14 +14,12 @@ _ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1
 
 
 def read_stats_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a history directory or file written by append_stats_csv, all columns as text."""
-    return (
-        spark.read.schema(STATS_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    """Read a history directory or file written by append_stats_csv, all columns as text.
+
+    The header is one line of the whole history, so it is left out by its content.
+    """
+    rows = spark.read.schema(STATS_SCHEMA).option("multiLine", True).option("escape", '"').csv(path)
+    return rows.where(~F.coalesce((F.col("site_url") == "site_url") & (F.col("timestamp") == "timestamp"), F.lit(False)))
 
 
 def load_stats_history(history: DataFrame) -> DataFrame:

@@ -370,7 +370,7 @@ class BruteForceCrawl:
                                 if not self.tried(st, "GET", u, {}):
                                     wanted.append((st, "GET", u, {}))
                                     break
-            per_site[site_ord] = len(wanted)
+            per_site[site_ord] = len({rkey(*w) for w in wanted})
             for w in wanted:
                 out[rkey(*w)] = w
         return out, per_site

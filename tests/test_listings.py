@@ -158,3 +158,26 @@ def test_probe_needs_json_content_type(spark):
     caps.probe(SITE, "/careers/SearchJobs", {"jobs": [{"id": 1}]}, content_type="Application/JSON; charset=utf-8")
     ep = run_for(spark, caps).endpoints.collect()
     assert [r.endpoint for r in ep] == [SITE + "/careers/SearchJobs"]
+
+
+def test_a_long_listing_is_not_cut_but_one_that_ignores_the_page_number_is(spark):
+    long = page_site({n: {"jobs": jobs(1, n)} for n in range(1, 8)})
+    same = page_site({n: {"jobs": jobs(1)} for n in range(1, 8)})
+    for caps, pages in ((long, 7), (same, 3)):
+        run = CrawlRun(site_lines(spark, [SITE]), caps.frame(spark), max_pages=3)
+        assert accepted(run) == [(0, n) for n in range(1, pages + 1)]
+        assert run.listing_stop_reasons().first()["stop_reason"] == "missing"
+        assert run.next_listing_requests().count() == 0
+
+
+def test_a_site_without_jobs_has_no_error_message(spark):
+    caps = page_site({1: {"jobs": [{"id": 1}]}}, status={1: 500})
+    stats = run_for(spark, caps).site_stats.first()
+    assert (stats["status"], stats["total_jobs_scraped"], stats["error_message"]) == ("success", 0, None)
+
+
+def test_a_detail_page_shared_by_two_jobs_is_pending_once(spark):
+    shared = [{"id": 1, "title": "A", "url": "/jobs/x"}, {"id": 1, "title": "B", "url": "/jobs/x"}]
+    caps = page_site({1: {"jobs": shared, "hasMore": False}}).add("landing", "GET", SITE, content_type="text/html", body="<p>hi</p>")
+    run = run_for(spark, caps)
+    assert run.progress().first()["pending"] == run.pending_requests().count() == 1

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import sys
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -39,6 +40,13 @@ CLOSES_P = frozenset(
 # Elements that bound the search for an open element to close implicitly.
 SCOPE_BOUNDARIES = frozenset("applet caption html table td th marquee object template button".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# End tags of these elements leave blocks that were opened inside them open.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+TABLE_PARTS = frozenset("table caption colgroup thead tbody tfoot tr td th".split())
+# Elements that the end tag of an inline element such as </span> does not close.
+BLOCKS = CLOSES_P | SCOPE_BOUNDARIES | TABLE_PARTS | frozenset("body dd dt head iframe li noscript select".split())
+# Elements whose content is text, whatever tags it seems to hold.
+RAW_TEXT = ("script", "style", "textarea", "title")
 # Elements dropped with their content when turning HTML into text.
 TEXT_DROPPED = frozenset(("script", "style", "meta", "link"))
 
@@ -65,6 +73,8 @@ class _Element:
 class _TreeBuilder(HTMLParser):
     """Collects elements with their source spans, in document order."""
 
+    CDATA_CONTENT_ELEMENTS = RAW_TEXT
+
     def __init__(self, text: str, want_scripts: bool = False):
         super().__init__(convert_charrefs=True)
         self.text = text
@@ -148,11 +158,30 @@ class _TreeBuilder(HTMLParser):
         if tag == "script" and self.want_scripts and self._script_start is not None:
             self.scripts.append(self.text[self._script_start:pos])
             self._script_start = None
+        i = self._matching(tag)
+        if i is None:
+            return
+        close = self.text.find(">", pos)
+        end = close + 1 if close >= 0 else len(self.text)
+        if tag in FORMATTING and any(el.tag in BLOCKS for el in self.stack[i + 1:]):
+            self.stack.pop(i).end = end
+        else:
+            self._close_from(i, pos, end)
+
+    def _matching(self, tag: str) -> int | None:
+        """The open element that an end tag closes, or None if the tag is to be ignored."""
+        if tag in TABLE_PARTS:
+            stops = frozenset(("table",))
+        elif tag in BLOCKS or tag in FORMATTING:
+            stops = SCOPE_BOUNDARIES
+        else:
+            stops = BLOCKS
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
-                close = self.text.find(">", pos)
-                self._close_from(i, pos, close + 1 if close >= 0 else len(self.text))
-                return
+                return i
+            if self.stack[i].tag in stops:
+                return None
+        return None
 
     def finish(self) -> "_TreeBuilder":
         self.feed(self.text)
@@ -242,25 +271,46 @@ def detail_fields(html: str | None) -> tuple[str | None, str | None]:
 
 
 class _TextCollector(HTMLParser):
+    """Collects text nodes: pieces of text belong together unless a tag or comment stands between them."""
+
+    CDATA_CONTENT_ELEMENTS = RAW_TEXT
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []
-        self.skip_depth = 0
-        self.skip_tag: str | None = None
+        self.node: list[str] = []
+        self.open: list[str] = []
+
+    def end_node(self, *_) -> None:
+        piece = "".join(self.node).strip()
+        if piece:
+            self.parts.append(piece)
+        self.node = []
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = end_node
 
     def handle_starttag(self, tag, attrs):
-        if tag in ("script", "style") and self.skip_tag is None:
-            self.skip_tag = tag
+        self.end_node()
+        if tag not in VOID_ELEMENTS:
+            self.open.append(tag)
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag == self.skip_tag:
-            self.skip_tag = None
+        if tag in self.open:
+            self.end_node()
+            while self.open.pop() != tag:
+                pass
+        elif tag in ("p", "br"):  # these stand for an empty element
+            self.end_node()
 
     def handle_data(self, data):
-        if self.skip_tag is None:
-            piece = data.strip()
-            if piece:
-                self.parts.append(piece)
+        inside = self.open[-1] if self.open else None
+        if inside in ("textarea", "title"):
+            data = unescape(data)
+        if inside not in ("script", "style"):
+            self.node.append(data)
 
 
 def html_to_text(html: str | None) -> str:
@@ -279,6 +329,7 @@ def html_to_text(html: str | None) -> str:
         collector = _TextCollector()
         collector.feed(html)
         collector.close()
+        collector.end_node()
         text = " ".join(collector.parts)
     except Exception:
         text = _TAG.sub(" ", html)

@@ -160,7 +160,7 @@ def listing_stop_reasons(spark: SparkSession, folder: str) -> DataFrame:
 # Enrichment --------------------------------------------------------------
 
 def detail_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.detail_lookup_keys(_run(spark, folder).listings)
+    return enrich.detail_lookup_keys(_run(spark, folder).listings).drop("site_url")
 
 
 def detail_request_candidates(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from jobloom.sources.captures import detail_bodies
 JOB_KEY = ["site_ord", "page_ord", "item_ord"]
 
 def detail_lookup_keys(listings: DataFrame) -> DataFrame:
-    """(job position, detail_id, detail_url) of every listed job.
+    """(job position, site_url, detail_id, detail_url) of every listed job.
 
     detail_id is the first truthy id key as text; detail_url the first
     truthy URL key, kept only when it is a string.
@@ -32,7 +32,7 @@ def detail_lookup_keys(listings: DataFrame) -> DataFrame:
     raw = F.col("raw")
     url = J.first_truthy(raw, DETAIL_URL_KEYS)
     return listings.select(
-        *JOB_KEY,
+        *JOB_KEY, "site_url",
         J.as_text(J.first_truthy(raw, DETAIL_ID_KEYS)).alias("detail_id"),
         F.when(J.is_string(url), J.as_text(url)).alias("detail_url"),
     )
@@ -40,8 +40,7 @@ def detail_lookup_keys(listings: DataFrame) -> DataFrame:
 
 def detail_request_candidates(listings: DataFrame) -> DataFrame:
     """Ranked detail requests per job: own URL (0), ten id patterns (1-10), three API calls (11-13)."""
-    keys = detail_lookup_keys(listings).join(listings.select(*JOB_KEY, "site_url"), JOB_KEY)
-    site = F.col("site_url")
+    keys = detail_lookup_keys(listings)
     did = F.col("detail_id")
     candidates = [F.struct(F.lit(0).alias("rank"), F.lit("detail").alias("stage"), F.col("detail_url").alias("u"))]
     for i, pattern in enumerate(DETAIL_PATTERNS, start=1):
@@ -51,7 +50,7 @@ def detail_request_candidates(listings: DataFrame) -> DataFrame:
     for j, pattern in enumerate(DETAIL_PATTERNS[first_api:], start=len(DETAIL_PATTERNS) + 1):
         candidates.append(F.struct(F.lit(j).alias("rank"), F.lit("detail_api").alias("stage"),
                                    F.concat(F.lit(pattern), did).alias("u")))
-    exploded = keys.select(*JOB_KEY, site.alias("site_url"), F.explode(F.array(*candidates)).alias("c")).where(
+    exploded = keys.select(*JOB_KEY, "site_url", F.explode(F.array(*candidates)).alias("c")).where(
         F.col("c.u").isNotNull()
     )
     url = resolve_against_site(F.col("c.u"), F.col("site_url"))

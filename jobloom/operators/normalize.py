@@ -59,6 +59,10 @@ _SIMPLE_TAG = (
 )
 
 
+# An end tag within a word: whether it parts the word depends on what is open.
+_TAG_IN_WORD = r"[^\s>](</[^<>]*>)+[^\s<]"
+
+
 def description_text(html: Column) -> Column:
     """Plain text of a description: '' for null or '', stripped text when there is no markup.
 
@@ -72,7 +76,7 @@ def description_text(html: Column) -> Column:
     leftover = F.regexp_replace(html, _SIMPLE_TAG, "")
     simple = (
         markup & ~html.contains("&") & ~leftover.contains("<") & ~leftover.contains(">")
-        & ~F.lower(html).rlike(r"<\s*/?\s*(script|style)")
+        & ~F.lower(html).rlike(r"<\s*/?\s*(script|style|textarea|title)") & ~html.rlike(_TAG_IN_WORD)
     )
     fast = py_strip(collapse_ws(F.regexp_replace(html, _SIMPLE_TAG, " ")))
     parsed = html_to_text_udf(F.when(markup & ~simple, html))

@@ -101,6 +101,10 @@ class CrawlRun:
     def winners(self) -> DataFrame:
         return materialize(enrich.winning_detail_captures(self.candidates, self.responses), "winners")
 
+    def _details(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
+        return enrich.json_detail_fields(winners, self.responses, rows, self.captures).unionByName(
+            enrich.html_detail_fields(winners, self.responses, rows, self.captures))
+
     @cached_property
     def json_details(self) -> DataFrame:
         return enrich.json_detail_fields(self.winners, self.responses, self.listings, self.captures)
@@ -113,8 +117,7 @@ class CrawlRun:
     def enriched(self) -> DataFrame:
         if not self.enrich_details:
             return enrich.enrich_postings(self.listings, None)
-        details = self.json_details.unionByName(self.html_details)
-        return enrich.enrich_postings(self.listings, details)
+        return enrich.enrich_postings(self.listings, self._details(self.listings, self.winners))
 
     # Normalization and dedup ---------------------------------------------
     @cached_property
@@ -125,9 +128,25 @@ class CrawlRun:
     def fingerprinted(self) -> DataFrame:
         return dedup.opening_fingerprints(self.normalized)
 
+    @cached_property
+    def openings(self) -> DataFrame:
+        """(job position, fingerprint) of the jobs kept by dedup, which detail pages have no part in."""
+        listed = normalize.normalize_postings(enrich.enrich_postings(self.listings, None), self.as_of)
+        keys = dedup.opening_fingerprints(listed).select(*JOB_KEY, "fingerprint")
+        return materialize(dedup.deduplicate_openings(keys), "openings")
+
+    def postings(self, openings: DataFrame) -> DataFrame:
+        """The normalized, fingerprinted postings of these openings; details are read for no other jobs."""
+        rows = self.listings.join(openings.select(*JOB_KEY), JOB_KEY, "left_semi")
+        details = None
+        if self.enrich_details:
+            winners = enrich.winning_detail_captures(enrich.detail_request_candidates(rows), self.responses)
+            details = self._details(rows, materialize(winners, "winners"))
+        return dedup.opening_fingerprints(normalize.normalize_postings(enrich.enrich_postings(rows, details), self.as_of))
+
     @cached_property
     def kept(self) -> DataFrame:
-        return materialize(dedup.deduplicate_openings(self.fingerprinted), "kept")
+        return materialize(self.postings(self.openings), "kept")
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -137,7 +156,7 @@ class CrawlRun:
     # Statistics ----------------------------------------------------------
     @cached_property
     def site_stats(self) -> DataFrame:
-        return stats.site_run_stats(self.sites, self.endpoints, self.pages, self.accepted, self.listings, self.kept)
+        return stats.site_run_stats(self.sites, self.endpoints, self.pages, self.accepted, self.listings, self.openings)
 
     @cached_property
     def summary(self) -> DataFrame:

@@ -93,10 +93,8 @@ def incremental_run(run: CrawlRun, seen_path: str, run_id: str, stats_path: str
     """
     spark = run.captures.sparkSession
     batch = batch_id_for(spark, seen_path, run_id)
-    fingerprinted = dedup.opening_fingerprints(run.feed)
-    fresh = materialize(
-        dedup.not_seen(fingerprinted, _store(spark, seen_path), batch).select(*CANONICAL_COLUMNS, "fingerprint")
-    )
+    new = materialize(dedup.not_seen(run.openings, _store(spark, seen_path), batch), "new-openings")
+    fresh = materialize(run.postings(new).select(*CANONICAL_COLUMNS, "fingerprint"))
     rows = fresh.select(
         "fingerprint", F.current_timestamp().alias("added_at"), F.lit(run_id).alias("run_id"),
         F.lit(batch).cast("long").alias("batch_id"),

@@ -96,3 +96,31 @@ def test_probe_order(spark, script, order):
     assert all(r.url.startswith("https://p.example/") and "/careers/careers" not in r.url for r in rows)
     post = [r for r in rows if r.method == "POST"][0]
     assert post.params == {"page": "1", "pageSize": "10"}
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ("<p>pay x<5 now</p>", "pay x<5 now"),
+    ("<p>foo</b>bar</p>", "foobar"),
+    ("<p><b>foo</b>bar</p>", "foo bar"),
+    ("<i>a</i>b<!-- c -->d", "a b d"),
+    ("a</p>b</br>c", "a b c"),
+    ("<title>a <b>&amp; c</title><textarea><i>x</i></textarea>", "a <b>& c <i>x</i>"),
+    ("a<script>var b = '<p>';</script><style>p {}</style>c", "a c"),
+])
+def test_text_nodes_are_those_of_the_html_standard(html, text):
+    assert html_to_text(html) == text
+
+
+@pytest.mark.parametrize(("html", "description"), [
+    ('<span><div class="description">one</span> two</div> x', '<div class="description">one</span> two</div>'),
+    ('<b><div class="description">one</b> two</div> x', '<div class="description">one</b> two</div>'),
+    ('<div class="description"><table><tr><td>a</div>b</td></tr></table>c</div> x',
+     '<div class="description"><table><tr><td>a</div>b</td></tr></table>c</div>'),
+    ('<div class="description"><b><i>one</b> two</div> x', '<div class="description"><b><i>one</b> two</div>'),
+])
+def test_end_tags_close_only_what_the_html_standard_lets_them(html, description):
+    assert detail_fields(html)[0] == description
+
+
+def test_scripts_inside_a_textarea_are_text():
+    assert inline_scripts("<textarea><script>a</script></textarea><script>b</script>") == ["b"]

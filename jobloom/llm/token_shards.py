@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ END = 50256  # the id after each text, free in the vocabulary, and padding of th
 SHARD_ROWS = 32_768  # sequences in a shard; 64 MB
 STRIDE = 2 * LENGTH + 2  # bytes of a sequence: ids of 16 bits, and a last one that is always 0
 ROUNDS = 4
+LEVEL = 6  # of compression between encoding and writing
 
 
 def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -51,12 +53,19 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def cut_sequences(docs: DataFrame, ranks_file: bytes) -> DataFrame:
+def common_ids(docs: DataFrame, ranks_file: bytes) -> bytes:
+    """Ids from the beginnings of a few texts, which let sequences be compressed better; nothing else depends on them."""
+    some = docs.where("text <> ''").select(F.substring("text", 1, 4000).alias("text")).limit(20).collect()
+    return bpe.Vocabulary(ranks_file).encode([r["text"] for r in some])[0].astype("<u2").tobytes() if some else b""
+
+
+def cut_sequences(docs: DataFrame, ranks_file: bytes, common: bytes = b"") -> DataFrame:
     """(part, place, crc32, ids): the texts of each partition as compressed sequences of 16-bit ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, part = bpe.vocabulary(ranks_file), TaskContext.get().partitionId()
         rest, place = b"", 0
+        pack = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(common)).compress
 
         def rows(data: bytes) -> pa.RecordBatch:
             pieces = [data[i:i + 2 * LENGTH] for i in range(0, len(data), 2 * LENGTH)]
@@ -64,7 +73,7 @@ def cut_sequences(docs: DataFrame, ranks_file: bytes) -> DataFrame:
                 "part": pa.array([part] * len(pieces), pa.int32()),
                 "place": pa.array(range(place, place + len(pieces)), pa.int64()),
                 "crc32": pa.array([zlib.crc32(p) for p in pieces], pa.int64()),
-                "ids": pa.array([zlib.compress(p, 1) for p in pieces], pa.binary())})
+                "ids": pa.array([pack(p) for p in pieces], pa.binary())})
 
         for batch in batches:
             for texts in bpe.chunks([t or "" for t in batch.column(0).to_pylist()]):
@@ -79,6 +88,10 @@ def cut_sequences(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     return docs.select("text").mapInArrow(cut, "part int, place long, crc32 long, ids binary")
 
 
+def _dictionary(common: bytes) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(common, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
 def write_shards(docs: DataFrame, ranks_file: bytes, path: str, key: int = 0) -> DataFrame:
     """Write the texts of docs as shards below path and return where each sequence is.
 
@@ -89,7 +102,8 @@ def write_shards(docs: DataFrame, ranks_file: bytes, path: str, key: int = 0) ->
     Sequences are encoded into a work table first, and keep their number from
     there on; so tasks that run again give every sequence the same slot.
     """
-    cut = materialize(cut_sequences(docs, ranks_file), "sequences")
+    common = common_ids(docs, ranks_file)
+    cut = materialize(cut_sequences(docs, ranks_file, common), "sequences")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
     parts = cut.groupBy("part").agg(F.count("*").alias("n"))
     starts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
@@ -103,8 +117,9 @@ def write_shards(docs: DataFrame, ranks_file: bytes, path: str, key: int = 0) ->
     placed = placed.withColumn("shard", F.floor(F.col("slot") / SHARD_ROWS).cast("int"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacked = zstandard.ZstdDecompressor(dict_data=_dictionary(common)).decompress
         for batch in batches:
-            ids = pa.array([zlib.decompress(x) for x in batch.column(1).to_pylist()], pa.binary())
+            ids = pa.array([unpacked(x) for x in batch.column(1).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["shard", "ids"])
 
     shards = max(1, -(-size // SHARD_ROWS))

@@ -60,7 +60,8 @@ def _parts(lines: DataFrame, min_chars: int) -> DataFrame:
                 (F.min("line_no").over(back), F.col("line_no"), F.count("*").over(back),
                  F.col("end") - F.min("start").over(back)))]
     # Where a line is missing in between, it occurs once, and so does the run.
-    return both[0].unionByName(both[1]).where((F.col("chars") >= min_chars) & (F.col("last") - F.col("first") + 1 == F.col("n"))).select(
+    whole = F.col("last") - F.col("first") + 1 == F.col("n")
+    return both[0].unionByName(both[1]).where((F.col("chars") >= min_chars) & whole).select(
         "doc", "first", F.col("n").cast("int").alias("n")).distinct()
 
 

@@ -168,8 +168,9 @@ def _word_counts(docs: DataFrame, languages: list[str | None]) -> DataFrame:
     kinds = {lang: k for k, lang in enumerate(languages)}
     held_out = len(kinds) + 1
 
-    def rows(counts: dict[int, Counter]) -> pd.DataFrame:
-        return pd.DataFrame([(w, k, n) for k, c in counts.items() for w, n in c.items()], columns=["word", "kind", "n"])
+    def rows(counts: dict[int, Counter]) -> Iterator[pd.DataFrame]:
+        for kind, found in counts.items():
+            yield pd.DataFrame({"word": list(found), "kind": kind, "n": list(found.values())})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[int, Counter] = {}
@@ -178,9 +179,9 @@ def _word_counts(docs: DataFrame, languages: list[str | None]) -> DataFrame:
                 kind = kinds.get(lang, len(kinds)) if learn else held_out
                 counts.setdefault(kind, Counter()).update(lower_words(text))
             if sum(map(len, counts.values())) > 500_000:
-                yield rows(counts)
+                yield from rows(counts)
                 counts = {}
-        yield rows(counts)
+        yield from rows(counts)
 
     found = docs.mapInPandas(count, "word binary, kind int, n long")
     by_kind = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(held_out)]
@@ -220,7 +221,8 @@ def _gathered(batches: Iterator[pd.DataFrame], rows: int = 100_000) -> Iterator[
 
 
 def _hash(word: bytes) -> int:
-    return int(np.uint64(xxhash.xxh64_intdigest(word)).astype(np.int64))
+    value = xxhash.xxh64_intdigest(word)
+    return value - 2**64 if value >> 63 else value
 
 
 def score_texts(docs: DataFrame, pieces: list[str]) -> DataFrame:
@@ -279,29 +281,33 @@ def score_texts(docs: DataFrame, pieces: list[str]) -> DataFrame:
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = np.hstack([table[:, :1] > 0, np.log10(table[:, :1] + 0.5), table[:, 1:]])
-        cache: dict[bytes, int] = {}  # a word's place in the table, or -1
+        cache: dict[bytes, int] = {}  # a word's place in the table, or else its hash, which is far from any place
         for batch in batches:
-            n_words, partial, rare = [], [], []
+            n_words, partial, rare, rare_times = [], [], [], []
             for text in batch["text"]:
                 found = Counter(lower_words(text))
                 for word in found:
                     if word not in cache:
-                        cache[word] = places.get(_hash(word), -1)
+                        code = _hash(word)
+                        cache[word] = places.get(code, code)
                 at = np.fromiter(map(cache.__getitem__, found), np.int64, len(found))
                 times = np.fromiter(found.values(), np.int64, len(found))
-                partial.append(times[at >= 0] @ known[at[at >= 0]])
-                rare.append([{"hash": _hash(w), "times": n} for w, n in found.items() if cache[w] < 0])
+                common = (at >= 0) & (at < len(known))
+                partial.append(times[common] @ known[at[common]])
+                rare.append(at[~common])
+                rare_times.append(times[~common])
                 n_words.append(int(times.sum()))
                 if len(cache) > 500_000:
                     cache.clear()
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "learn": batch["learn"], "n_words": n_words, "rare": rare,
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "learn": batch["learn"], "n_words": n_words, "rare": rare, "times": rare_times,
                                 **{c: [p[i] for p in partial] for i, c in enumerate(sums)}})
 
     parts = materialize(docs.select("doc_id", "text", "learn").mapInPandas(
-        add_up, "doc_id long, learn boolean, n_words long, rare array<struct<hash long, times long>>, "
+        add_up, "doc_id long, learn boolean, n_words long, rare array<long>, times array<long>, "
         + ", ".join(f"{c} double" for c in sums)).withColumn("row", F.monotonically_increasing_id()), "text-scores")
     times = F.col("times")
-    rare = parts.select("row", F.inline("rare")).join(rated, "hash").groupBy("row").agg(
+    pairs = F.arrays_zip(F.col("rare").alias("hash"), F.col("times").alias("times"))
+    rare = parts.select("row", F.inline(pairs)).join(rated, "hash").groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("known_"),
         F.sum(times * F.log10(F.col("n") + 0.5)).alias("base_"),
         *[F.sum(times * F.col(f"s{k}")).alias(f"s{k}_") for k in kinds])

@@ -7,7 +7,7 @@ passage against all items are searched by block-max WAND: items whose best
 possible score, by the highest score of each word in a block of items, stays
 below the threshold are skipped without being scored. An item counts as leaked
 if the passage then also holds its question and its answer, word for word for
-the most part.
+the most part. Neither case nor symbols around a word tell words apart.
 """
 
 from __future__ import annotations
@@ -17,14 +17,13 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from operator import itemgetter
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.text import lower_words
-
 K1, B = 1.2, 0.75  # the usual parameters of BM25
 THRESHOLD = 0.7  # of the score that an item has for its own words
 SHINGLE = 5  # words compared at a time when a passage is verified
@@ -34,12 +33,52 @@ ENOUGH = 1 - 1e-5  # the threshold as a share of itself, less what rounding may
 INDEXED = 5_000  # items in an index; more items take several passes over the texts
 
 
+class _Bare(dict):
+    """Words without the symbols at their edges, found when first asked for; words of symbols only are themselves."""
+
+    def __missing__(self, word: str) -> str:
+        bare = word
+        if not word.isalnum():
+            kinds = [category(char)[0] for char in word]
+            inner = [i for i, kind in enumerate(kinds) if kind in "LN"]
+            if inner:
+                end = inner[-1] + 1
+                while end < len(word) and kinds[end] == "M":  # accents and vowel signs belong to their letter
+                    end += 1
+                bare = word[inner[0]:end]
+        if len(self) >= 300_000:
+            self.clear()
+        if len(word) <= 40:
+            self[word] = bare
+        return bare
+
+
+_BARE = _Bare()
+
+
+def bare_words(text: str | None) -> list[str]:
+    """The words of a text without regard to case and to symbols at their edges; none for a null text."""
+    return list(map(_BARE.__getitem__, text.casefold().split())) if text else []
+
+
+def _changes(part: list[str], words: list[str]) -> int:
+    """The fewest words to replace, add or leave out until the part is found somewhere in the words."""
+    column = list(range(len(part) + 1))
+    least = len(part)
+    for word in words:
+        before, column = column, [0]
+        for i, own in enumerate(part):
+            column.append(min(before[i] + (own != word), before[i + 1] + 1, column[i] + 1))
+        least = min(least, column[-1])
+    return least
+
+
 class Index:
     """An inverted index of test items (id, question, answer); scores are shares of an item's threshold."""
 
     def __init__(self, items: list[tuple[int | None, str | None, str | None]]):
-        parts = [(i, lower_words(q), lower_words(a)) for i, q, a in items]
-        self.items = [(i, self._shingles(q), self._shingles(a), len(q) + len(a)) for i, q, a in parts if q or a]
+        parts = [(i, bare_words(q), bare_words(a)) for i, q, a in items]
+        self.items = [(i, q, a, len(q) + len(a)) for i, q, a in parts if q or a]
         texts = [Counter(q + a) for _, q, a in parts if q or a]
         self.longest = max((n for *_, n in self.items), default=1)
         average = sum(n for *_, n in self.items) / max(1, len(self.items))
@@ -48,7 +87,7 @@ class Index:
         self.words = {word: k for k, word in enumerate(document_counts)}
         self.postings: list[tuple[list[int], list[float]]] = [([], []) for _ in self.words]
         self.highest = np.zeros((len(self.words), BLOCKS), np.float32)  # share that a word has in a block of items
-        self.telling: set[bytes] = set()  # a passage without any of these words reaches no threshold
+        self.telling: set[str] = set()  # a passage without any of these words reaches no threshold
         for place, words in enumerate(texts):
             length = K1 * (1 - B + B * self.items[place][3] / average)
             scores = {w: math.log(1 + (len(texts) - document_counts[w] + 0.5) / (document_counts[w] + 0.5))
@@ -66,13 +105,7 @@ class Index:
                 self.postings[k][1].append(share)
                 self.highest[k, place // self.block] = max(self.highest[k, place // self.block], share)
 
-    @staticmethod
-    def _shingles(words: list[bytes]) -> tuple[int, set[tuple[bytes, ...]]]:
-        """The runs of five words, or the whole sequence if it is shorter, with their length."""
-        size = min(SHINGLE, len(words))
-        return size, {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if size else set()
-
-    def search(self, words: set[bytes]) -> Iterator[tuple[int, float]]:
+    def search(self, words: set[str]) -> Iterator[tuple[int, float]]:
         """(place, share) of all items whose score for the words reaches the threshold."""
         known = [self.words[w] for w in words if w in self.words]
         for block in np.flatnonzero(self.highest[known].sum(0) >= ENOUGH).tolist():
@@ -106,16 +139,19 @@ class Index:
                     yield pivot, share
                 lists = [entry for entry in lists if entry[0] < end]
 
-    def _overlap(self, part: tuple[int, set], words: list[bytes]) -> float:
-        size, shingles = part
-        if not shingles:
+    @staticmethod
+    def _overlap(part: list[str], words: list[str]) -> float:
+        """Share of the part's shingles among the words; of its words, if one changed word could hit all shingles."""
+        if not part:
             return 1.0
-        found = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
-        return len(shingles & found) / len(shingles)
+        if len(part) < 2 * SHINGLE:
+            return 1 - _changes(part, words) / len(part)
+        own, found = ({tuple(x[i:i + SHINGLE]) for i in range(len(x) - SHINGLE + 1)} for x in (part, words))
+        return len(own & found) / len(own)
 
     def leaks(self, text: str | None) -> dict[int, tuple[int, float, float, float]]:
         """By place of the item: first word of the passage, BM25 share, overlap of question and answer."""
-        words, found = lower_words(text), {}
+        words, found = bare_words(text), {}
         telling = [i for i, word in enumerate(words) if word in self.telling]
         for half in sorted({h for i in telling for h in (i // self.longest - 1, i // self.longest) if h >= 0}):
             first = half * self.longest
@@ -134,8 +170,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     Returns doc_id, item_id, first_word (where the passage with the item
     starts), score (BM25, as a multiple of the threshold), question_overlap
     and answer_overlap. Items without words are never found, and a question or
-    answer without words needs no overlap; null texts hold nothing. A short
-    question or answer is compared as a whole.
+    answer without words needs no overlap; null texts hold nothing. The overlap
+    of a question or answer of fewer than ten words is the share of its words
+    that need no change.
 
     An index goes to every Python process; it is bounded by INDEXED items, and
     further items are searched with further indexes.

@@ -257,10 +257,14 @@ def score_texts(docs: DataFrame, pieces: list[str]) -> DataFrame:
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = Lattice(pieces, counts)
         for batch in _gathered(batches):
-            spelled = np.exp(lattice.log_probability([w.decode("utf-8", "replace") for w in batch["word"]]))
-            overall = (1 - unseen) * batch["n"].to_numpy() / max(1, train_tokens) + unseen * np.maximum(spelled, 1e-300)
+            spelled = lattice.log_probability([w.decode("utf-8", "replace") for w in batch["word"]])
             own = batch[[f"n{k}" for k in kinds]].to_numpy(float)
-            scores = np.log10((own + PRIOR * overall[:, None]) / (in_kind + PRIOR))
+            with np.errstate(divide="ignore"):  # a count of 0 is -inf, which adds nothing
+                counted = np.log((1 - unseen) * batch["n"].to_numpy() / max(1, train_tokens))
+                # Long words are too unlikely for plain numbers.
+                overall = np.logaddexp(counted, math.log(unseen) + spelled)
+                scores = np.logaddexp(np.log(own), math.log(PRIOR) + overall[:, None]) - np.log(in_kind + PRIOR)
+            scores /= math.log(10)
             yield pd.DataFrame({"hash": [_hash(w) for w in batch["word"]], "total": batch["total"], "n": batch["n"],
                                 **{f"s{k}": scores[:, k] for k in kinds}})
 

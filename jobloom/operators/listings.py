@@ -178,18 +178,18 @@ def _prefix_chain(numbered: DataFrame, sites: DataFrame, ends_after: Column) ->
 def page_chains(endpoints: DataFrame, pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """Accepted pages of page-numbered listings: 1, 2, ... through the first 'no more'.
 
-    A site that ignores the page number never says 'no more': a page beyond
-    max_pages holds the jobs of page 1 again. Its listing is cut at max_pages;
-    others go on as long as they have pages.
+    A site that ignores the page number never says 'no more'. Beyond max_pages
+    a listing therefore ends before the first page that holds the jobs of page
+    1 again; others go on as long as they have pages.
     """
     numbered = _numbered(pages, endpoints, "page_based")
     sites = endpoints.where(F.col("pagination_type") == "page_based").select("site_ord")
     accepted = _prefix_chain(numbered, sites, F.col("has_more") == F.lit(False))
     first = numbered.where(F.col("n") == 1).select("site_ord", "jobs_digest")
-    repeating = numbered.where(F.col("n") > max_pages).join(first, ["site_ord", "jobs_digest"]).select(
-        "site_ord", F.lit(True).alias("_repeats")).distinct()
-    return accepted.join(repeating, "site_ord", "left").where(
-        (F.col("page_ord") <= max_pages) | F.col("_repeats").isNull()).drop("_repeats")
+    repeats = numbered.where(F.col("n") > max_pages).join(first, ["site_ord", "jobs_digest"]).groupBy("site_ord").agg(
+        F.min("n").alias("_repeat"))
+    return accepted.join(repeats, "site_ord", "left").where(
+        F.col("_repeat").isNull() | (F.col("page_ord") < F.col("_repeat"))).drop("_repeat")
 
 
 def offset_chains(endpoints: DataFrame, pages: DataFrame) -> DataFrame:

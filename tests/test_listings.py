@@ -170,6 +170,15 @@ def test_a_long_listing_is_not_cut_but_one_that_ignores_the_page_number_is(spark
         assert run.next_listing_requests().count() == 0
 
 
+def test_a_long_listing_that_starts_over_keeps_all_its_pages(spark):
+    for last in ({}, {"hasMore": False}):
+        pages = {n: {"jobs": jobs(1, n)} for n in range(1, 7)} | {6: {"jobs": jobs(1, 6)} | last}
+        caps = page_site(pages | {7: {"jobs": jobs(1, 1)}, 8: {"jobs": jobs(1, 2)}})
+        run = CrawlRun(site_lines(spark, [SITE]), caps.frame(spark), max_pages=3)
+        assert accepted(run) == [(0, n) for n in range(1, 7)]
+        assert run.next_listing_requests().count() == 0
+
+
 def test_a_site_without_jobs_has_no_error_message(spark):
     caps = page_site({1: {"jobs": [{"id": 1}]}}, status={1: 500})
     stats = run_for(spark, caps).site_stats.first()

@@ -35,7 +35,8 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("_doc").alias("doc"), "line_no", F.xxhash64("line").alias("id"),
         (F.length("line") + 1).cast("long").alias("chars")), "lines")
     twice = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
-    return lines.join(twice, "id", "left_semi")
+    # Rows with the same doc_id and text are one document.
+    return lines.join(twice, "id", "left_semi").repartition("doc").distinct()
 
 
 def _named(lines: DataFrame, min_chars: int) -> DataFrame:

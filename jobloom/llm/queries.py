@@ -9,6 +9,9 @@ from jobloom.llm import (
     bpe,
     conversations,
     decontaminate,
+    fill_in_middle,
+    filter_audit,
+    license_scan,
     line_dedup,
     lm_score,
     quality_rules,
@@ -104,3 +107,33 @@ def write_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token ids in training order, and return the place of every sequence."""
     docs = _table(spark, folder, "documents")
     return token_shards.write_shards(docs, bpe.read_ranks(), work_path(spark, "token-shards"))
+
+
+def rearrange_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange half of the documents for fill-in-the-middle training, restore them, and return digests of both."""
+    moved = fill_in_middle.transform(_table(spark, folder, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order in which they can be applied."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return filter_audit.audit(docs, _table(spark, folder, "labels"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of licences and licence notices in every document: how many names, where, and all labels."""
+    found = license_scan.find_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    names = F.filter("licenses", lambda x: x["is_name"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"),
+        F.array_min(names["start"]).cast("long").alias("first_word"),
+        F.array_max(names["start"]).cast("long").alias("last_word"),
+        labels(names).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.col("licenses")["score"]), F.lit(0.0)).alias("score"))

@@ -119,14 +119,15 @@ def write_shards(docs: DataFrame, ranks_file: bytes, path: str, key: int = 0) ->
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacked = zstandard.ZstdDecompressor(dict_data=_dictionary(common)).decompress
         for batch in batches:
-            ids = pa.array([unpacked(x) for x in batch.column(1).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["shard", "ids"])
+            ids = pa.array([unpacked(x) for x in batch.column(2).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], ids], names=["shard", "slot", "ids"])
 
     shards = max(1, -(-size // SHARD_ROWS))
-    ordered = placed.select("shard", "ids", "slot").repartitionByRange(shards, "shard").sortWithinPartitions("slot")
+    # Sorted last, and by shard first: the writer would sort anything else again by shard alone, and lose the slots' order.
+    ordered = placed.select("shard", "slot", "ids").repartitionByRange(shards, "shard").mapInArrow(
+        unpack, "shard int, slot long, ids binary").sortWithinPartitions("shard", "slot")
     # The text writer puts any bytes on disk; its line end of two zero bytes keeps the ids aligned.
-    ordered.select("shard", "ids").mapInArrow(unpack, "shard int, ids binary").select(
-        "shard", F.col("ids").cast("string")).write.partitionBy("shard").option("lineSep", "\0\0").text(path)
+    ordered.select("shard", F.col("ids").cast("string")).write.partitionBy("shard").option("lineSep", "\0\0").text(path)
     return placed.select("slot", "shard", (F.col("slot") % SHARD_ROWS).cast("int").alias("row"), "crc32")
 
 

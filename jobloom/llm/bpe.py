@@ -32,7 +32,8 @@ from pyspark.sql import types as T
 from jobloom.llm.text import without
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 1_000_000  # per Python process; about 150 MB
+CACHED_PIECES = 1_000_000  # per Python process; about 200 MB
+CACHED_CHARS = 20_000_000  # of all those pieces
 CHUNK_CHARS = 1_000_000  # texts are cut into pieces together up to this many characters
 MARK = "\uffff"  # no character; stands between pieces that are merged together
 STRETCH = 1024  # characters that the automaton follows one after another
@@ -132,13 +133,13 @@ def piece_starts(text: str, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts.T.reshape(-1)[:len(symbols)])
 
 
-def _hashes(text: str, starts: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each piece, given where pieces start.
+def _hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each piece of a text's code points, given where pieces start.
 
     A polynomial of the characters: differences of its running sum over the
-    text, divided by the power at which each piece starts.
+    text, divided by the power at which each piece starts. Some long pieces
+    have the same hash.
     """
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     powers = _powers(1 << len(points).bit_length())
     so_far = np.zeros(len(points) + 1, np.uint64)
     np.cumsum((points + np.uint64(1)) * powers[0, :len(points)], out=so_far[1:])
@@ -173,9 +174,10 @@ class Vocabulary:
     def _forget(self) -> None:
         self.known: dict[int, int] = {}  # number of each piece, by its hash
         self.ids, self.ends = np.array([], np.int32), np.array([0])  # ids of all pieces in a row
+        self.points, self.stops = np.array([], np.uint32), np.array([0])  # and their code points
 
-    def _merge(self, hashes: list[int], pieces: list[str]) -> None:
-        """Remember new pieces. The library merges them in one call, marks between them."""
+    def _merge(self, pieces: list[str]) -> range:
+        """Remember new pieces and return their numbers. The library merges them in one call, marks between them."""
         if MARK in "".join(pieces):
             merged = [self.library.encode_ordinary(p) for p in pieces]
             ids, lengths = np.array([i for m in merged for i in m], np.int32), [len(m) for m in merged]
@@ -184,30 +186,49 @@ class Vocabulary:
             marks = ids == self.library.max_token_value
             lengths = np.diff(np.concatenate([[-1], np.flatnonzero(marks), [len(ids)]])) - 1
             ids = ids[~marks]
-        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes)), strict=True))
         self.ids = np.append(self.ids, ids)
         self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(lengths))
+        self.points = np.append(self.points, np.frombuffer("".join(pieces).encode("utf-32-le", "surrogatepass"), np.uint32))
+        self.stops = np.append(self.stops, self.stops[-1] + np.cumsum([len(p) for p in pieces]))
+        return range(len(self.ends) - 1 - len(pieces), len(self.ends) - 1)
+
+    def _mistaken(self, points: np.ndarray, starts: np.ndarray, stops: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Which pieces, from starts to stops, aren't the remembered pieces with these numbers."""
+        lengths = stops - starts
+        offsets = np.append(0, np.cumsum(lengths))
+        steps = np.arange(offsets[-1])
+        here = points[steps + np.repeat(starts - offsets[:-1], lengths)]
+        there = self.points.take(steps + np.repeat(self.stops[numbers] - offsets[:-1], lengths), mode="clip")
+        wrong = self.stops[numbers + 1] - self.stops[numbers] != lengths
+        wrong[np.searchsorted(offsets, np.flatnonzero(here != there), "right") - 1] = True
+        return np.flatnonzero(wrong)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many ids each text has."""
         joined = "\n".join(texts) + "\n"
         ends = np.cumsum([len(t) + 1 for t in texts]) - 1
         starts = piece_starts(joined, ends)
-        hashes = _hashes(joined, starts)
+        points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+        hashes = _hashes(points, starts)
         # The characters between texts are pieces of their own; they go.
         cuts = np.searchsorted(starts, ends)
         stops = np.append(starts[1:], len(joined))
         distinct, first, which = np.unique(np.delete(hashes, cuts), return_index=True, return_inverse=True)
         starts, stops = np.delete(starts, cuts), np.delete(stops, cuts)
-        if len(self.known) + len(distinct) > CACHED_PIECES:
+        if len(self.ends) + len(distinct) > CACHED_PIECES or len(self.points) > CACHED_CHARS:
             self._forget()
         asked = distinct.tolist()
         new = [k for k, h in enumerate(asked) if h not in self.known]
         if new:
             at = first[new]
-            self._merge([asked[k] for k in new],
-                        [joined[a:b] for a, b in zip(starts[at].tolist(), stops[at].tolist(), strict=True)])
+            merged = self._merge([joined[a:b] for a, b in zip(starts[at].tolist(), stops[at].tolist(), strict=True)])
+            self.known.update(zip([asked[k] for k in new], merged, strict=True))
         numbers = np.fromiter(map(self.known.__getitem__, asked), np.int64, len(asked))[which]
+        mistaken = self._mistaken(points, starts, stops, numbers)
+        if len(mistaken):
+            pieces = [joined[a:b] for a, b in zip(starts[mistaken].tolist(), stops[mistaken].tolist(), strict=True)]
+            own = dict(zip(dict.fromkeys(pieces), self._merge(list(dict.fromkeys(pieces))), strict=True))
+            numbers[mistaken] = [own[p] for p in pieces]
         lengths = self.ends[numbers + 1] - self.ends[numbers]
         offsets = np.append(0, np.cumsum(lengths))
         ids = self.ids[np.repeat(self.ends[numbers] - offsets[:-1], lengths) + np.arange(offsets[-1])]

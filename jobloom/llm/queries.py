@@ -31,14 +31,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Deal all documents into 24 shards whose row counts differ by one at most (the law 'rows').
 
-    Only sizes and checksums are moved, not texts. A null text has no bytes.
+    A null text has no bytes.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = _table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.shuffle_into_shards(rows, shards=24).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    sharded = sharding.shuffle_into_shards(_table(spark, folder, "documents").select("doc_id", "text"), shards=24)
+    return sharded.select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,8 @@ from jobloom.llm.text import without
 from jobloom.session import materialize
 
 # Rows put in order by one task when a shard is permuted; larger shards take more tasks.
-BLOCK_ROWS = 1_000_000
+BLOCK_ROWS = 100_000
+PARTS = 1024  # that rows are dealt from, at most
 
 
 def hypergeometric(rng: random.Random, good: int, bad: int, drawn: int) -> int:
@@ -82,24 +83,28 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     lost executor reads the same keys. An empty table gives an empty table.
     Columns named shard or slot are replaced.
 
-    The driver holds one number per input partition and shard, no rows.
+    Which rows go where is settled on the keys alone, so the rows themselves
+    move once. The driver holds one number per part (PARTS at most) and shard.
     """
     own = without(rows, "shard", "slot")
     keyed = materialize(own.select(
         F.struct(*[F.col(f"`{c}`") for c in own.columns]).alias("row") if own.columns else F.lit(1).alias("row"),
-        F.spark_partition_id().alias("part"), F.rand(seed).alias("first"), F.rand(seed + 1).alias("second"),
+        (F.spark_partition_id() % PARTS).alias("part"),
+        F.struct(F.rand(seed).alias("first"), F.rand(seed + 1).alias("second")).alias("key"),
     ), "shard-keys")
     sizes = sorted((r["part"], r["n"]) for r in keyed.groupBy("part").agg(F.count("*").alias("n")).collect())
     matrix = communication_matrix([n for _, n in sizes], shards, seed)
-    ends = [(part, [sum(sent[:s + 1]) for s in range(shards)])
-            for (part, _), sent in zip(sizes, matrix, strict=True)]
-    dealt = (
-        keyed.withColumn("place", F.row_number().over(Window.partitionBy("part").orderBy("first", "second")))
-        .join(keyed.sparkSession.createDataFrame(ends, "part int, ends array<long>"), "part")
-        .withColumn("shard", F.size(F.filter("ends", lambda end: end < F.col("place"))))
-    )
+    ends = [(part, shard, sum(sent[:shard + 1]))
+            for (part, _), sent in zip(sizes, matrix, strict=True) for shard in range(shards)]
+    # The last key that each part sends to each shard; none if all shards so far get nothing from it.
+    places = keyed.select("part", "key", F.row_number().over(Window.partitionBy("part").orderBy("key")).alias("place"))
+    last = (
+        keyed.sparkSession.createDataFrame(ends, "part int, shard int, place int").join(places, ["part", "place"], "left")
+        .groupBy("part").agg(F.array_sort(F.collect_list(F.struct("shard", "key"))).alias("last")))
+    dealt = keyed.join(last, "part").select("row", F.col("key.second").alias("second"), F.size(F.filter(
+        "last", lambda x: x["key"].isNull() | (x["key"] < F.col("key")))).alias("shard"))
     blocks = max(1, math.ceil(sum(n for _, n in sizes) / shards / BLOCK_ROWS))
-    dealt = dealt.select("row", "shard", "second", F.floor(F.col("second") * blocks).cast("int").alias("block"))
+    dealt = dealt.withColumn("block", F.floor(F.col("second") * blocks).cast("int"))
     in_order = Window.partitionBy("shard", "block").orderBy("second")
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy("shard", "block").agg(F.count("*").alias("n")).select(

@@ -135,7 +135,7 @@ def _by_beginning(texts: DataFrame) -> DataFrame:
     such beginnings reach the driver, fewer than RANGES for each length.
     """
     total, longest = texts.agg(F.sum(F.octet_length("text")), F.max(F.length("text"))).first()
-    limit, length, size = max(TASK_BYTES // 8, (total or 0) // RANGES), SHORTEST, F.lit(SHORTEST)
+    limit, length, size = (total or 0) // RANGES, SHORTEST, F.lit(SHORTEST)
     while length < (longest or 0):
         start = F.xxhash64(F.substring("text", 1, length))
         common = [r["start"] for r in texts.where(F.length("text") > length).groupBy(start.alias("start")).agg(

@@ -9,6 +9,7 @@ session's checkpoint folder (spark.checkpoint.dir) and return what they wrote.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from jobloom import tables
 from jobloom.operators import dedup, discovery, enrich, listings, normalize, reports, run_reports, stats
 from jobloom.plans.crawl import JOB_KEY, CrawlRun
-from jobloom.rules import DEFAULT_AS_OF
+from jobloom.plans.publish import PublishedFeed, feed_changes
+from jobloom.plans.state import CrawlState
+from jobloom.rules import DEFAULT_AS_OF, DEFAULT_PUBLISHED_AT, DEFAULT_RUN_ENDS
 from jobloom.sources import captures as cap
 from jobloom.sources import site_list as sl
-from jobloom.session import configure, work_path
+from jobloom.session import configure, materialize, work_path
 from jobloom.sources.stats_history import load_stats_history as _load_history
 
 
@@ -286,7 +289,6 @@ def posting_age_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_run_stats(spark: SparkSession, folder: str) -> DataFrame:
     """This run's statistics, also appended to a statistics history file."""
-    from jobloom.session import materialize
     from jobloom.sources.sinks import append_stats_csv
 
     rows = materialize(_listed(spark, folder).site_stats)
@@ -357,13 +359,52 @@ def crawl_to_job_feed_without_details(spark: SparkSession, folder: str) -> DataF
     return feed
 
 
-def incremental_crawl_run(spark: SparkSession, folder: str, run_id: str = "run") -> DataFrame:
-    """New openings of this run; their fingerprints go to a seen store seeded with the earlier runs."""
-    from jobloom.plans.run import incremental_run, seed_seen_store
+def _state(spark: SparkSession, folder: str, state: str | None) -> CrawlState:
+    """The state at a path, or a new one; a state without runs starts from the folder's seen set and history."""
+    return CrawlState(spark, state or work_path(spark, "crawl-state")).start_from(
+        tables.seen_fingerprints(spark, folder), tables.stats_history(spark, folder))
 
-    root = work_path(spark, "incremental")
-    seed_seen_store(tables.seen_fingerprints(spark, folder), f"{root}/seen")
-    return incremental_run(_run(spark, folder), f"{root}/seen", run_id, f"{root}/stats")
+
+def incremental_crawl_run(spark: SparkSession, folder: str, run_id: str = "run", state: str | None = None) -> DataFrame:
+    """New openings of this run, which join the seen set; its statistics join the history.
+
+    state names the folder that the runs of a schedule share. A run that is
+    started again under its run_id gives the same, and is stored once.
+    """
+    return _state(spark, folder, state).advance(_run(spark, folder), run_id)
+
+
+def successive_crawl_runs(spark: SparkSession, folder: str, state: str | None = None,
+                          run_ends: tuple[_dt.datetime, ...] = DEFAULT_RUN_ENDS) -> DataFrame:
+    """What a schedule of runs emits: each sees the captures that arrived before its end, the last one all.
+
+    With a state folder that a stopped call has used, goes on where that one was.
+    """
+    kept, found = _state(spark, folder, state), []
+    for number, end in enumerate([*run_ends, None], 1):
+        captures = tables.captures(spark, folder)
+        if end is not None:
+            captures = captures.where(F.col("arrived_at") < F.lit(end.isoformat()).cast("timestamp"))
+        emitted = kept.advance(CrawlRun(tables.site_lines(spark, folder), captures), f"until {end or 'now'}")
+        found.append(emitted.select(F.lit(number).alias("run"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def publish_feed_changes(spark: SparkSession, folder: str, published: str | None = None,
+                         published_at: _dt.datetime = DEFAULT_PUBLISHED_AT) -> DataFrame:
+    """Bring a published job table up to date, and return the openings to insert, update and delete.
+
+    published names the table's folder. If there is none yet, the feed as of
+    published_at is published first.
+    """
+    table = PublishedFeed(spark, published or work_path(spark, "published-feed"))
+    captures, lines = tables.captures(spark, folder), tables.site_lines(spark, folder)
+    if not table.log.entries():
+        before = captures.where(F.col("arrived_at") < F.lit(published_at.isoformat()).cast("timestamp"))
+        table.publish(CrawlRun(lines, before).kept)
+    changes = materialize(feed_changes(table.read(), CrawlRun(lines, captures).kept), "feed-changes")
+    table.apply(changes, f"change-{len(table.log.entries())}")
+    return changes
 
 
 def append_run_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,6 +441,16 @@ def detail_winner_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return run_reports.detail_winner_ranks(run.sites, run.candidates, run.winners, run.captures)
 
 
+def masked_detail_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptions that are lost because a better-ranked detail page without one wins."""
+    return _run(spark, folder).masked_details()
+
+
+def item_key_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field name in the listed jobs, with its use, to find names that no alias list covers."""
+    return run_reports.item_key_usage(_listed(spark, folder).listings)
+
+
 def script_inspection_effect(spark: SparkSession, folder: str) -> DataFrame:
     """What switching script inspection off would change, per site."""
     run = _run(spark, folder)

@@ -16,7 +16,7 @@ from jobloom.functions.markup import detail_fields_udf
 from jobloom.functions.text import has_markup
 from jobloom.functions.urls import request_key, resolve_against_site
 from jobloom.rules import (
-    APPLY_URL_KEYS, DESCRIPTION_KEYS, DESCRIPTION_MAX_DEPTH, DETAIL_API_PATTERN_COUNT, DETAIL_ID_KEYS,
+    APPLY_URL_KEYS, DESCRIPTION_KEYS, DETAIL_API_PATTERN_COUNT, DETAIL_ID_KEYS,
     DETAIL_PATTERNS, DETAIL_URL_KEYS,
 )
 from jobloom.sources.captures import detail_bodies
@@ -77,14 +77,21 @@ def winning_detail_captures(candidates: DataFrame, responses: DataFrame) -> Data
     ).select(*JOB_KEY, "w.rank", "w.request_key", "w.kind")
 
 
-def description_from_json(doc: Column, max_depth: int = DESCRIPTION_MAX_DEPTH) -> Column:
-    """First truthy description key, then the same inside nested 'data' objects, as text."""
-    levels = []
-    node = doc
-    for _ in range(max_depth + 1):
-        levels.append(F.when(J.as_map(node).isNotNull(), J.first_truthy(node, DESCRIPTION_KEYS)))
-        node = J.vget(node, "data")
-    return J.as_text(F.coalesce(*levels))
+def description_from_json(doc: Column) -> Column:
+    """First truthy description key, then the same inside nested 'data' objects, however deep, as text.
+
+    The search goes on while there is a 'data' object left; how many there may
+    be is counted in the document itself. Most documents end at the top level.
+    """
+    levels = F.regexp_count(F.to_json(doc), F.lit(r'"data":\{'))
+    start = F.struct(J.first_truthy(doc, DESCRIPTION_KEYS).alias("found"), J.vget(doc, "data").alias("rest"))
+
+    def deeper(at: Column, _: Column) -> Column:
+        step = F.struct(J.first_truthy(at["rest"], DESCRIPTION_KEYS).alias("found"), J.vget(at["rest"], "data").alias("rest"))
+        return F.when(at["found"].isNull() & at["rest"].isNotNull(), step).otherwise(at)
+
+    nested = F.aggregate(F.sequence(F.lit(1), levels), start, deeper, lambda at: J.as_text(at["found"]))
+    return F.coalesce(J.as_text(start["found"]), F.when(levels > 0, nested))
 
 
 def apply_url_from_json(doc: Column) -> Column:

@@ -7,8 +7,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.functions import json as J
 from jobloom.functions.urls import host
-from jobloom.rules import DEFAULT_AS_OF
+from jobloom.rules import DEFAULT_AS_OF, FIELD_ALIASES
 from jobloom.sources.stats_history import stat_records
 
 
@@ -98,3 +99,30 @@ def script_inspection_effect(sites: DataFrame, captures: DataFrame, hinted: tupl
     both = sites.join(_probing(*hinted, tried, ""), "site_ord").join(_probing(*plain, tried, "plain_"), "site_ord")
     return both.select("site_ord", "site_url", "endpoint", "plain_endpoint", "probes", "plain_probes", "untried",
                        "plain_untried")
+
+
+# JSON types by the beginning of a variant's schema; anything else is a number.
+_JSON_TYPES = {"ARRAY": "array", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "STRING": "string"}
+
+
+def item_key_usage(listings: DataFrame, aliases: dict[str, tuple[str, ...]] = FIELD_ALIASES) -> DataFrame:
+    """For every key of the listed items: who uses it, how, and the canonical field that reads it.
+
+    filled leaves out null, '', [] and {}. supplied counts the items in which
+    the key gives its field's value, as the first of the field's aliases that
+    is there and not null. Keys without a field are ones that no schema names.
+    """
+    first = [F.coalesce(*[F.when(J.is_non_null(J.vget(F.col("raw"), name)), name) for name in names])
+             for names in aliases.values()]
+    items = listings.select("site_url", "raw", F.array_compact(F.array(*first)).alias("first"))
+    entries = items.lateralJoin(listings.sparkSession.tvf.variant_explode(F.col("raw").outer()))
+    schema, value = F.schema_of_variant("value"), F.to_json("value")
+    kind = F.coalesce(*[F.when(schema.startswith(start), name) for start, name in _JSON_TYPES.items()], F.lit("number"))
+    field = F.coalesce(*[F.when(F.col("key").isin(*names), name) for name, names in aliases.items()])
+    return entries.where("key is not null").groupBy("key").agg(
+        F.count("*").alias("jobs"),
+        F.count_if(~value.isin("null", '""', "[]", "{}")).alias("filled"),
+        F.count_distinct("site_url").alias("sites"),
+        F.array_sort(F.collect_set(kind)).alias("types"),
+        F.count_if(F.array_contains("first", F.col("key"))).alias("supplied"),
+    ).select("key", "jobs", "filled", "sites", "types", field.alias("canonical_field"), "supplied")

@@ -113,6 +113,30 @@ class CrawlRun:
     def html_details(self) -> DataFrame:
         return enrich.html_detail_fields(self.winners, self.responses, self.listings, self.captures)
 
+    def masked_details(self) -> DataFrame:
+        """Jobs whose winning page holds no description though a later candidate's does, with the first such one.
+
+        Candidates are read rank by rank, each only for the jobs that still have no description.
+        """
+        without = self._details(self.listings, self.winners).where("description is null").select(*JOB_KEY)
+        later = (
+            self.candidates.join(without, JOB_KEY, "left_semi")
+            .join(self.winners.select(*JOB_KEY, F.col("rank").alias("winner_rank")), JOB_KEY).where("rank > winner_rank")
+            .join(enrich.usable_details(self.responses), "request_key"))
+        waiting = materialize(later.select(*JOB_KEY, "winner_rank", "rank", "request_key", "kind"), "later-details")
+        found = waiting.where(F.lit(False)).withColumn("description", F.lit(None).cast("string"))
+        while not waiting.isEmpty():
+            first = F.min_by(F.struct("winner_rank", "rank", "request_key", "kind"), "rank").alias("first")
+            nearest = waiting.groupBy(*JOB_KEY).agg(first).select(*JOB_KEY, "first.*")
+            read = materialize(
+                self._details(self.listings, nearest).where("description is not null").select(*JOB_KEY, "description"),
+                "later-descriptions")
+            found = found.unionByName(nearest.join(read, JOB_KEY))
+            waiting = materialize(waiting.join(nearest.select(*JOB_KEY, "rank"), [*JOB_KEY, "rank"], "left_anti")
+                                  .join(read, JOB_KEY, "left_anti"), "later-details")
+        return found.select(*JOB_KEY, "winner_rank", F.col("rank").alias("better_rank"),
+                            F.col("request_key").alias("better_request_key"), "description")
+
     @cached_property
     def enriched(self) -> DataFrame:
         if not self.enrich_details:

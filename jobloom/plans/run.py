@@ -1,4 +1,4 @@
-"""Whole runs with their side effects: the job feed, the statistics history and the seen set.
+"""Whole runs with their side effects: the job feed and the statistics history.
 
 Each function computes with CrawlRun and writes what a run leaves behind. Paths
 are arguments; the functions never delete anything they did not write in the
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobloom.operators import dedup, stats
+from jobloom.operators import stats
 from jobloom.plans.crawl import CrawlRun
 from jobloom.rules import CANONICAL_COLUMNS
 from jobloom.session import materialize
@@ -29,13 +29,6 @@ FEED_SCHEMA = T.StructType([
     T.StructField("date_posted", T.DateType()),
 ])
 
-SEEN_SCHEMA = T.StructType([
-    T.StructField("fingerprint", T.StringType()),
-    T.StructField("added_at", T.TimestampType()),
-    T.StructField("run_id", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a feed written by write_jobs (JSON Lines) with its canonical types."""
@@ -57,57 +50,6 @@ def run_crawl(run: CrawlRun, feed_path: str, stats_path: str) -> tuple[DataFrame
     return (read_feed(spark, feed_path) if wrote else feed), site_stats
 
 
-def seed_seen_store(seen: DataFrame, path: str) -> None:
-    """Write an existing seen set (fingerprint, batch_id, added_at) as a store at path."""
-    (
-        seen.select("fingerprint", F.col("added_at").cast("timestamp"), F.lit(None).cast("string").alias("run_id"),
-                    F.col("batch_id").cast("long"))
-        .write.mode("append").partitionBy("batch_id").parquet(path)
-    )
-
-
-def _store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SEEN_SCHEMA).parquet(path)
-
-
-def batch_id_for(spark: SparkSession, seen_path: str, run_id: str) -> int:
-    """The batch id of run_id: the one it already stored under, else one more than the largest."""
-    store = _store(spark, seen_path)
-    row = store.agg(
-        F.max(F.when(F.col("run_id") == run_id, F.col("batch_id"))).alias("mine"),
-        F.max(F.when(F.col("run_id").isNull() | (F.col("run_id") != run_id), F.col("batch_id"))).alias("others"),
-    ).collect()[0]
-    if row["mine"] is not None:
-        return int(row["mine"])
-    return int(row["others"] or 0) + 1
-
-
-def incremental_run(run: CrawlRun, seen_path: str, run_id: str, stats_path: str | None = None) -> DataFrame:
-    """Openings of this run not seen in earlier runs; their fingerprints are added to the seen set.
-
-    The batch id is one more than the largest stored by other runs. Rows the
-    store already holds under this run's own batch id are not treated as
-    seen, and the batch's partition of the store is overwritten, so a run
-    restarted before or after it wrote its rows gives the same output and
-    stores each new fingerprint once.
-    """
-    spark = run.captures.sparkSession
-    batch = batch_id_for(spark, seen_path, run_id)
-    new = materialize(dedup.not_seen(run.openings, _store(spark, seen_path), batch), "new-openings")
-    fresh = materialize(run.postings(new).select(*CANONICAL_COLUMNS, "fingerprint"))
-    rows = fresh.select(
-        "fingerprint", F.current_timestamp().alias("added_at"), F.lit(run_id).alias("run_id"),
-        F.lit(batch).cast("long").alias("batch_id"),
-    )
-    (
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(seen_path)
-    )
-    if stats_path is not None:
-        append_stats_csv(stats.stats_as_history_rows(run.site_stats), stats_path)
-    return fresh
-
-
 def append_history(spark: SparkSession, history: DataFrame, run: CrawlRun, history_path: str,
                    seed: bool = True) -> DataFrame:
     """Append this run's statistics to the CSV history at history_path and return the whole history.

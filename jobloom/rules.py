@@ -15,6 +15,10 @@ METHODS = ("GET", "POST")
 
 # Default reference date for date arithmetic (relative dates, ages).
 DEFAULT_AS_OF = _dt.date(2026, 9, 30)
+# Up to when the runs of a schedule see captures, in UTC; one more run sees all.
+DEFAULT_RUN_ENDS = tuple(_dt.datetime(2026, 9, day) for day in (5, 9, 13))
+# The state of the crawl from which a job table is first published, in UTC.
+DEFAULT_PUBLISHED_AT = _dt.datetime(2026, 9, 13)
 
 # Vendor token used in the names of landing-page configuration objects.
 DEFAULT_VENDOR = "talenthub"
@@ -75,8 +79,6 @@ DESCRIPTION_KEYS = (
     "description", "fullDescription", "full_description", "jobDescription",
     "job_description", "details", "content", "body", "text",
 )
-# How many nested 'data' objects are searched for a description.
-DESCRIPTION_MAX_DEPTH = 4
 # Keys of a JSON detail document holding the application URL (top level only).
 APPLY_URL_KEYS = (
     "applyUrl", "apply_url", "applicationUrl", "application_url", "applyLink",

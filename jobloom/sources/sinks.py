@@ -29,12 +29,17 @@ def append_stats_csv(rows: DataFrame, path: str) -> None:
     """Append statistics rows (all text, null as '') to the CSV history at path.
 
     The first append writes the header line, in a part file of its own; later
-    ones only add rows. Commas, quotes and line breaks are quoted.
+    ones only add rows.
     """
+    write_stats_csv(rows, path, header=not _exists(rows.sparkSession, path))
+
+
+def write_stats_csv(rows: DataFrame, path: str, header: bool) -> None:
+    """Add statistics rows as CSV, after a header line if asked. Commas, quotes and line breaks are quoted."""
     text = rows.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in STATS_COLUMNS])
-    if not _exists(rows.sparkSession, path):
-        header = rows.sparkSession.range(1).select(*[F.lit(c).alias(c) for c in STATS_COLUMNS])
-        text = header.coalesce(1).unionByName(text)
+    if header:
+        names = rows.sparkSession.range(1).select(*[F.lit(c).alias(c) for c in STATS_COLUMNS])
+        text = names.coalesce(1).unionByName(text)
     (
         text.write.mode("append")
         .option("header", False)

@@ -13,8 +13,8 @@ STATS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STATS_COL
 _ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?$"
 
 
-def read_stats_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a history directory or file written by append_stats_csv, all columns as text.
+def read_stats_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read history directories or files written by append_stats_csv, all columns as text.
 
     The header is one line of the whole history, so it is left out by its content.
     """

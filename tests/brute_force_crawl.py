@@ -387,9 +387,7 @@ class BruteForceCrawl:
                     if not isinstance(doc, dict):
                         return None, None
                     desc, node = None, doc
-                    for _ in range(rules.DESCRIPTION_MAX_DEPTH + 1):
-                        if not isinstance(node, dict):
-                            break
+                    while isinstance(node, dict):
                         desc = first_truthy(node, rules.DESCRIPTION_KEYS)
                         if desc is not None:
                             break

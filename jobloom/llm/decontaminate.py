@@ -16,6 +16,7 @@ import math
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from operator import itemgetter
 from unicodedata import category
 
@@ -24,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.session import materialize
+
 K1, B = 1.2, 0.75  # the usual parameters of BM25
 THRESHOLD = 0.7  # of the score that an item has for its own words
 SHINGLE = 5  # words compared at a time when a passage is verified
@@ -73,24 +76,35 @@ def _changes(part: list[str], words: list[str]) -> int:
     return least
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """What BM25 takes from all test items: how many there are, their average and greatest length, and each word's items."""
+
+    items: int
+    average: float
+    longest: int
+    document_counts: dict[str, int]
+
+
 class Index:
-    """An inverted index of test items (id, question, answer); scores are shares of an item's threshold."""
+    """An inverted index of test items (id, question, answer); scores are shares of an item's threshold.
 
-    def __init__(self, items: list[tuple[int | None, str | None, str | None]]):
+    An index of some of the items scores them as one of all would.
+    """
+
+    def __init__(self, items: list[tuple[int | None, str | None, str | None]], statistics: Statistics):
         parts = [(i, bare_words(q), bare_words(a)) for i, q, a in items]
         self.items = [(i, q, a, len(q) + len(a)) for i, q, a in parts if q or a]
         texts = [Counter(q + a) for _, q, a in parts if q or a]
-        self.longest = max((n for *_, n in self.items), default=1)
-        average = sum(n for *_, n in self.items) / max(1, len(self.items))
-        document_counts = Counter(word for words in texts for word in words)
+        self.longest, document_counts = statistics.longest, statistics.document_counts
         self.block = max(1, math.ceil(len(self.items) / BLOCKS))
-        self.words = {word: k for k, word in enumerate(document_counts)}
+        self.words = {word: k for k, word in enumerate(dict.fromkeys(word for words in texts for word in words))}
         self.postings: list[tuple[list[int], list[float]]] = [([], []) for _ in self.words]
         self.highest = np.zeros((len(self.words), BLOCKS), np.float32)  # share that a word has in a block of items
         self.telling: set[str] = set()  # a passage without any of these words reaches no threshold
         for place, words in enumerate(texts):
-            length = K1 * (1 - B + B * self.items[place][3] / average)
-            scores = {w: math.log(1 + (len(texts) - document_counts[w] + 0.5) / (document_counts[w] + 0.5))
+            length = K1 * (1 - B + B * self.items[place][3] / statistics.average)
+            scores = {w: math.log(1 + (statistics.items - document_counts[w] + 0.5) / (document_counts[w] + 0.5))
                       * n * (K1 + 1) / (n + length) for w, n in words.items()}
             least = THRESHOLD * sum(scores.values())
             reached = 0.0
@@ -136,7 +150,7 @@ class Index:
                         at += 1
                     entry[0], entry[1] = entry[2][at] if at < len(entry[2]) else end, at
                 if share >= ENOUGH:
-                    yield pivot, share
+                    yield pivot, round(share, 6)  # whatever the order of the words
                 lists = [entry for entry in lists if entry[0] < end]
 
     @staticmethod
@@ -174,17 +188,31 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     of a question or answer of fewer than ten words is the share of its words
     that need no change.
 
-    An index goes to every Python process; it is bounded by INDEXED items, and
-    further items are searched with further indexes.
+    Repeated rows are looked at, and returned, one by one. Whole texts are
+    read, in overlapping passages. An index goes to every Python process; it is
+    bounded by INDEXED items, and further items are searched with further
+    indexes, one after the other. How many there are changes no result.
     """
     schema = ("doc_id long, item_id long, first_word long, score double, question_overlap double, "
               "answer_overlap double")
     passes = max(1, math.ceil(items.count() / INDEXED))
+
+    @F.pandas_udf("array<string>")
+    def all_words(questions: pd.Series, answers: pd.Series) -> pd.Series:
+        return pd.Series([bare_words(q) + bare_words(a) for q, a in zip(questions, answers, strict=True)], dtype=object)
+
+    words = materialize(items.select(all_words("question", "answer").alias("words")).where(F.size("words") > 0), "item-words")
+    total, average, longest = words.agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words"))).first()
+    counts = materialize(words.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
+        F.count("*").alias("n")), "item-word-counts")
     found = None
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(passes)) == k).select(
             "item_id", "question", "answer").collect()
-        index = Index([tuple(r) for r in rows])
+        own = {word for row in rows for part in (row["question"], row["answer"]) for word in bare_words(part)}
+        known = counts.join(items.sparkSession.createDataFrame([(w,) for w in own], "word string"), "word").collect()
+        index = Index([tuple(r) for r in rows],
+                      Statistics(total, average or 1.0, longest or 1, {r["word"]: r["n"] for r in known}))
 
         def search(batches: Iterator[pd.DataFrame], index: Index = index) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -195,6 +223,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                 ], columns=["doc_id", "item_id", "first_word", "score", "question_overlap", "answer_overlap"])
 
         leaks = docs.select("doc_id", "text").mapInPandas(search, schema)
+        if passes > 1:
+            leaks = materialize(leaks, "leaks")
         found = leaks if found is None else found.unionByName(leaks)
     return found
 

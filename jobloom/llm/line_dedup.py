@@ -34,7 +34,8 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     lines = materialize(docs.select("_doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
         F.col("_doc").alias("doc"), "line_no", F.xxhash64("line").alias("id"),
         (F.length("line") + 1).cast("long").alias("chars")), "lines")
-    twice = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
+    # A table of its own, so that the join doesn't share its shuffle: only then is a very common line split.
+    twice = materialize(lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id"), "repeated-lines")
     # Rows with the same doc_id and text are one document.
     return lines.join(twice, "id", "left_semi").repartition("doc").distinct()
 
@@ -77,7 +78,8 @@ def later_copies(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             f"{place}_name", F.get("names", F.col("level"))).drop("names")
     parts = parts.select(F.struct("doc", "first").alias("at"), "n",
                          F.struct("n", "first_name", "second_name").alias("run"))
-    earliest = parts.groupBy("run").agg(F.min("at").alias("kept"))
+    parts = materialize(parts, "line-parts")
+    earliest = materialize(parts.groupBy("run").agg(F.min("at").alias("kept")), "first-parts")  # see _repeated_lines
     copies = parts.join(earliest, "run").where("at <> kept")
     return copies.groupBy("at.doc").agg(F.array_distinct(F.flatten(F.collect_set(
         F.sequence("at.first", F.col("at.first") + F.col("n") - 1)))).alias("lines"))

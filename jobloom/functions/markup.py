@@ -46,7 +46,7 @@ TABLE_PARTS = frozenset("table caption colgroup thead tbody tfoot tr td th".spli
 # Elements that the end tag of an inline element such as </span> does not close.
 BLOCKS = CLOSES_P | SCOPE_BOUNDARIES | TABLE_PARTS | frozenset("body dd dt head iframe li noscript select".split())
 # Elements whose content is text, whatever tags it seems to hold.
-RAW_TEXT = ("script", "style", "textarea", "title")
+RAW_TEXT = ("script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp")
 # Elements dropped with their content when turning HTML into text.
 TEXT_DROPPED = frozenset(("script", "style", "meta", "link"))
 

@@ -85,89 +85,89 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 # Discovery ---------------------------------------------------------------
 
 def landing_scripts(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).scripts
+    return _listed(spark, folder).scripts
 
 
 def config_assignment_hints(spark: SparkSession, folder: str) -> DataFrame:
-    return discovery.config_assignment_hints(_run(spark, folder).scripts)
+    return discovery.config_assignment_hints(_listed(spark, folder).scripts)
 
 
 def script_pattern_hints(spark: SparkSession, folder: str) -> DataFrame:
-    return discovery.script_pattern_hints(_run(spark, folder).scripts)
+    return discovery.script_pattern_hints(_listed(spark, folder).scripts)
 
 
 def site_config_hints(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).hints
+    return _listed(spark, folder).hints
 
 
 def ranked_probe_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).probe_plan.select(
+    return _listed(spark, folder).probe_plan.select(
         "site_ord", "rank", "template", "method", "url", "params", "request_key"
     )
 
 
 def probe_job_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return discovery.probe_job_fields(_run(spark, folder).responses)
+    return discovery.probe_job_fields(_listed(spark, folder).responses)
 
 
 def probe_pagination_type(spark: SparkSession, folder: str) -> DataFrame:
-    return discovery.probe_pagination_type(_run(spark, folder).responses)
+    return discovery.probe_pagination_type(_listed(spark, folder).responses)
 
 
 def detect_site_endpoints(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).endpoints
+    return _listed(spark, folder).endpoints
 
 
 def endpoint_usage_report(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, folder)
+    run = _listed(spark, folder)
     return discovery.endpoint_usage_report(run.sites, run.endpoints)
 
 
 # Listings ----------------------------------------------------------------
 
 def listing_page_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.listing_page_jobs(_run(spark, folder).pages).select("site_ord", "request_key", "item_ord", "item")
+    return listings.listing_page_jobs(_listed(spark, folder).pages).select("site_ord", "request_key", "item_ord", "item")
 
 
 def listing_page_signals(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.listing_page_signals(_run(spark, folder).responses)
+    return listings.listing_page_signals(_listed(spark, folder).responses)
 
 
 def page_chains(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, folder)
+    run = _listed(spark, folder)
     return listings.page_chains(run.endpoints, run.pages, run.max_pages)
 
 
 def offset_chains(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, folder)
+    run = _listed(spark, folder)
     return listings.offset_chains(run.endpoints, run.pages)
 
 
 def cursor_chains(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, folder)
+    run = _listed(spark, folder)
     return listings.cursor_chains(run.endpoints, run.pages)
 
 
 def collect_site_listings(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).listings.drop("raw")
+    return _listed(spark, folder).listings.drop("raw")
 
 
 def next_listing_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).next_listing_requests()
+    return _listed(spark, folder).next_listing_requests()
 
 
 def listing_stop_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).listing_stop_reasons()
+    return _listed(spark, folder).listing_stop_reasons()
 
 
 # Enrichment --------------------------------------------------------------
 
 def detail_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.detail_lookup_keys(_run(spark, folder).listings).drop("site_url")
+    return enrich.detail_lookup_keys(_listed(spark, folder).listings).drop("site_url")
 
 
 def detail_request_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).candidates
+    return _listed(spark, folder).candidates
 
 
 def winning_detail_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +204,7 @@ def map_canonical_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def derive_source_sites(spark: SparkSession, folder: str) -> DataFrame:
-    items = _run(spark, folder).listings
+    items = _listed(spark, folder).listings
     return items.select(*JOB_KEY, normalize.derive_source_site(F.col("raw")).alias("source_site"))
 
 

@@ -127,6 +127,25 @@ def json_detail_fields(winners: DataFrame, responses: DataFrame, listings: DataF
     )
 
 
+def detail_fields(winners: DataFrame, responses: DataFrame, listings: DataFrame, captures: DataFrame) -> DataFrame:
+    """(job position, description, apply_url) of all jobs with a winner, JSON or HTML; its bodies are read once."""
+    kinds = winners.select("request_key", "kind").distinct()
+    ids = responses.select("request_key", "capture_id").join(kinds, "request_key")
+    pages = ids.join(detail_bodies(captures, ids), "capture_id")
+    html, is_json = F.col("kind") == "html", (F.col("kind") == "json") & F.col("is_object")
+    parsed = pages.select("request_key", "doc", html.alias("html"), is_json.alias("json"),
+                          detail_fields_udf(F.when(html, F.col("body"))).alias("f"))
+    bare = F.coalesce(F.schema_of_variant("doc") == "STRING", F.lit(False))
+    fields = parsed.select(
+        "request_key",
+        F.when(F.col("json"), description_from_json(F.col("doc"))).when(F.col("html") & ~bare, F.col("f.description"))
+        .alias("description"),
+        F.when(F.col("json"), apply_url_from_json(F.col("doc"))).when(F.col("html"), F.col("f.apply_href")).alias("link"))
+    jobs = winners.select(*JOB_KEY, "request_key").join(listings.select(*JOB_KEY, "site_url"), JOB_KEY)
+    return jobs.join(fields, "request_key").select(
+        *JOB_KEY, "description", resolve_against_site(F.col("link"), F.col("site_url")).alias("apply_url"))
+
+
 def html_detail_pages(winners: DataFrame, responses: DataFrame, captures: DataFrame | None = None) -> DataFrame:
     """(request_key, description, apply_href) of each distinct winning HTML page, parsed once."""
     pages = _winning_pages(winners, responses, "html", captures)

@@ -340,14 +340,15 @@ def _next_request(endpoints: DataFrame, pages: DataFrame, acc: DataFrame, max_pa
         ended.alias("ended"), beyond.alias("beyond"),
         F.coalesce(F.col("_used"), F.lit(False)).alias("cycle"),
     ).withColumn("request_key", request_key(F.lit("list"), F.col("method"), F.col("endpoint"), F.col("params")))
-    captured = pages.select("site_ord", "request_key", F.col("kind").alias("_kind"), F.lit(True).alias("_seen"))
+    captured = pages.select("site_ord", "request_key", F.col("kind").alias("_kind"), F.col("n_jobs").alias("_jobs"),
+                            F.lit(True).alias("_seen"))
     looked = with_next.join(captured, ["site_ord", "request_key"], "left")
     reason = (
         F.when(F.col("ended"), "end")
-        .when(F.col("beyond"), "missing")
         .when((ptype == "cursor_based") & F.col("cycle"), "cycle")
         .when(F.col("_seen").isNull(), "missing")
         .when(F.col("_kind") == "none", "failed")
+        .when(F.col("beyond") & (F.col("_jobs") > 0), "missing")
         .otherwise("empty")
     )
     return looked.select(
@@ -360,7 +361,7 @@ def listing_stop_reasons(endpoints: DataFrame, pages: DataFrame, accepted: DataF
                          max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """Why each site's listing chain stopped: end, cycle, missing, failed or empty.
 
-    A page-numbered chain with no request allowed beyond max_pages counts as missing its next page.
+    A page-numbered chain that was cut at max_pages, because the site repeats its first page, counts as missing its next page.
     """
     return _next_request(endpoints, pages, accepted, max_pages).select(
         "site_ord", "site_url", "pagination_type", "pages", "stop_reason"

@@ -76,7 +76,7 @@ def description_text(html: Column) -> Column:
     leftover = F.regexp_replace(html, _SIMPLE_TAG, "")
     simple = (
         markup & ~html.contains("&") & ~leftover.contains("<") & ~leftover.contains(">")
-        & ~F.lower(html).rlike(r"<\s*/?\s*(script|style|textarea|title)") & ~html.rlike(_TAG_IN_WORD)
+        & ~F.lower(html).rlike(r"<\s*/?\s*(script|style|textarea|title|iframe|noembed|noframes|xmp)") & ~html.rlike(_TAG_IN_WORD)
     )
     fast = py_strip(collapse_ws(F.regexp_replace(html, _SIMPLE_TAG, " ")))
     parsed = html_to_text_udf(F.when(markup & ~simple, html))

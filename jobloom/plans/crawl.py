@@ -18,7 +18,7 @@ from jobloom.functions.urls import request_key, strip_trailing_slashes
 from jobloom.operators import dedup, discovery, enrich, listings, normalize, stats
 from jobloom.rules import CANONICAL_COLUMNS, DEFAULT_AS_OF, DEFAULT_MAX_PAGES, DEFAULT_VENDOR
 from jobloom.session import materialize
-from jobloom.sources.captures import latest_captures, latest_responses
+from jobloom.sources.captures import BODY_STAGES, latest_captures, latest_responses
 from jobloom.sources.site_list import read_site_list
 
 JOB_KEY = ["site_ord", "page_ord", "item_ord"]
@@ -58,8 +58,12 @@ class CrawlRun:
 
     @cached_property
     def responses(self) -> DataFrame:
-        """Latest capture per request with kind and parsed body; read by every later stage."""
-        return materialize(latest_responses(self.captures), "responses")
+        """Latest capture per request with kind and parsed body; read by every later stage.
+
+        Without details, detail pages aren't read at all; they are most of the table.
+        """
+        captures = self.captures if self.enrich_details else self.captures.where(F.col("stage").isin(*BODY_STAGES))
+        return materialize(latest_responses(captures), "responses")
 
     # Discovery -----------------------------------------------------------
     @cached_property
@@ -102,8 +106,7 @@ class CrawlRun:
         return materialize(enrich.winning_detail_captures(self.candidates, self.responses), "winners")
 
     def _details(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
-        return enrich.json_detail_fields(winners, self.responses, rows, self.captures).unionByName(
-            enrich.html_detail_fields(winners, self.responses, rows, self.captures))
+        return enrich.detail_fields(winners, self.responses, rows, self.captures)
 
     @cached_property
     def json_details(self) -> DataFrame:

@@ -179,6 +179,15 @@ def test_a_long_listing_that_starts_over_keeps_all_its_pages(spark):
         assert run.next_listing_requests().count() == 0
 
 
+def test_long_listings_tell_why_they_stopped(spark):
+    for body, status, reason in (({"jobs": []}, 200, "empty"), (None, 500, "failed"), (None, None, "missing")):
+        caps = page_site({n: {"jobs": jobs(1, n)} for n in range(1, 5)})
+        if status:
+            caps.add("list", "POST", SITE + "/services/JobSearch", {"page": 5, "pageSize": 50}, status=status, body=body)
+        run = CrawlRun(site_lines(spark, [SITE]), caps.frame(spark), max_pages=3)
+        assert run.listing_stop_reasons().first()["stop_reason"] == reason
+
+
 def test_a_site_without_jobs_has_no_error_message(spark):
     caps = page_site({1: {"jobs": [{"id": 1}]}}, status={1: 500})
     stats = run_for(spark, caps).site_stats.first()

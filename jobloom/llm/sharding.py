@@ -23,7 +23,7 @@ from jobloom.session import materialize
 
 # Rows put in order by one task when a shard is permuted; larger shards take more tasks.
 BLOCK_ROWS = 100_000
-PARTS = 1024  # that rows are dealt from, at most
+LIMITS = 500_000  # between the shards' shares in all parts that rows are dealt from; a few MB in every task
 
 
 def hypergeometric(rng: random.Random, good: int, bad: int, drawn: int) -> int:
@@ -84,12 +84,13 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     Columns named shard or slot are replaced.
 
     Which rows go where is settled on the keys alone, so the rows themselves
-    move once. The driver holds one number per part (PARTS at most) and shard.
+    move once. The driver holds one number per part and shard, LIMITS at most
+    (or one part).
     """
     own = without(rows, "shard", "slot")
     keyed = materialize(own.select(
         F.struct(*[F.col(f"`{c}`") for c in own.columns]).alias("row") if own.columns else F.lit(1).alias("row"),
-        (F.spark_partition_id() % PARTS).alias("part"),
+        (F.spark_partition_id() % max(1, LIMITS // shards)).alias("part"),
         F.struct(F.rand(seed).alias("first"), F.rand(seed + 1).alias("second")).alias("key"),
     ), "shard-keys")
     sizes = sorted((r["part"], r["n"]) for r in keyed.groupBy("part").agg(F.count("*").alias("n")).collect())
@@ -101,7 +102,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     last = (
         keyed.sparkSession.createDataFrame(ends, "part int, shard int, place int").join(places, ["part", "place"], "left")
         .groupBy("part").agg(F.array_sort(F.collect_list(F.struct("shard", "key"))).alias("last")))
-    dealt = keyed.join(last, "part").select("row", F.col("key.second").alias("second"), F.size(F.filter(
+    dealt = keyed.join(F.broadcast(last), "part").select("row", F.col("key.second").alias("second"), F.size(F.filter(
         "last", lambda x: x["key"].isNull() | (x["key"] < F.col("key")))).alias("shard"))
     blocks = max(1, math.ceil(sum(n for _, n in sizes) / shards / BLOCK_ROWS))
     dealt = dealt.withColumn("block", F.floor(F.col("second") * blocks).cast("int"))

@@ -156,11 +156,15 @@ class CrawlRun:
         return dedup.opening_fingerprints(self.normalized)
 
     @cached_property
-    def openings(self) -> DataFrame:
-        """(job position, fingerprint) of the jobs kept by dedup, which detail pages have no part in."""
+    def listed_openings(self) -> DataFrame:
+        """(job position, fingerprint) of every listed job; detail pages have no part in fingerprints."""
         listed = normalize.normalize_postings(enrich.enrich_postings(self.listings, None), self.as_of)
-        keys = dedup.opening_fingerprints(listed).select(*JOB_KEY, "fingerprint")
-        return materialize(dedup.deduplicate_openings(keys), "openings")
+        return dedup.opening_fingerprints(listed).select(*JOB_KEY, "fingerprint")
+
+    @cached_property
+    def openings(self) -> DataFrame:
+        """(job position, fingerprint) of the jobs kept by dedup."""
+        return materialize(dedup.deduplicate_openings(self.listed_openings), "openings")
 
     def postings(self, openings: DataFrame) -> DataFrame:
         """The normalized, fingerprinted postings of these openings; details are read for no other jobs."""

@@ -7,7 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from builders import request_key
+from builders import Captures, request_key, site_lines
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from jobloom.plans.crawl import CrawlRun
 from jobloom.plans.run import run_crawl
 from jobloom.sources.captures import CAPTURE_COLUMNS, latest_captures
 from jobloom.sources.stats_history import read_stats_csv
-from jobloom.streaming.captures import stream_capture_counts, stream_latest_captures
+from jobloom.streaming.captures import CAPTURE_SCHEMA, stream_capture_counts, stream_latest_captures
 from jobloom.streaming.postings import stream_new_postings
 
 
@@ -122,3 +122,48 @@ def test_validate_captures_matches_row_by_row_checks(spark, data_root, folder):
 
 def test_capture_columns_are_kept(spark, sf0001):
     assert tuple(jobs.latest_captures(spark, sf0001).columns) == CAPTURE_COLUMNS
+
+
+def _land(spark, folder, name, captures, start=0):
+    """Write the captures added since `start` as one file of the stream."""
+    rows = captures.rows[start:]
+    spark.createDataFrame(rows, CAPTURE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, name))
+    return len(captures.rows)
+
+
+def _list_page(captures, site, titles):
+    jobs_on_page = [{"id": i, "title": title, "location": "Oslo"} for i, title in enumerate(titles)]
+    captures.add("list", "GET", site + "/api/jobs", {"page": 1, "pageSize": 50}, body={"jobs": jobs_on_page, "hasMore": False})
+
+
+@pytest.mark.parametrize("details", [False, True])
+def test_a_batch_derives_only_the_sites_it_has_captures_of(spark, details):
+    folder, work = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sites = ["https://one.example", "https://two.example", "https://none.example"]
+    lines, seen = site_lines(spark, [*sites, sites[0] + "/careers"]), spark.createDataFrame([], "fingerprint string")
+    caps = Captures()
+    for site in sites[:2]:
+        caps.add("landing", "GET", site, {}, content_type="text/html", body="<p>jobs</p>")
+        caps.probe(site, "/api/jobs", {"jobs": [{"id": 1, "title": "Baker"}], "page": 1}, method="GET")
+        _list_page(caps, site, ["Baker", "Cook"])
+
+    def run():
+        got = stream_new_postings(spark, lines, seen, os.path.join(folder, "*", "*.parquet"), f"{work}/state",
+                                  f"{work}/ck", enrich_details=details)
+        return _rows(got, ["source_site", "title"])
+
+    landed = _land(spark, folder, "first", caps)
+    first_site = [(site, title) for site in (sites[0], sites[0] + "/careers") for title in ("Baker", "Cook")]
+    assert run() == [*first_site, (sites[1], "Baker"), (sites[1], "Cook")]
+
+    _list_page(caps, sites[1], ["Cook", "Driver"])
+    landed = _land(spark, folder, "second", caps, landed)
+    assert run() == [*first_site, (sites[1], "Cook"), (sites[1], "Driver")]
+    listed = spark.read.parquet(f"{work}/state/listed")
+    assert {r.origin for r in listed.where("epoch = 1").collect()} == {sites[1]}
+    emitted = spark.read.parquet(f"{work}/state/emitted")
+    assert _rows(emitted.where("epoch = 1"), ["source_site", "title"]) == [(sites[1], "Driver")]
+
+    caps.add("list", "GET", sites[1] + "/api/jobs", {"page": 1, "pageSize": 50}, status=500)
+    _land(spark, folder, "third", caps, landed)
+    assert run() == first_site

@@ -9,6 +9,11 @@ Three notions of "the first key that has a value" are used by the crawl rules:
 
 All lookups are case-sensitive. Object keys of a variant are stored sorted,
 so to_json of a variant yields compact JSON with keys in code-point order.
+
+Variants hold the value of a number, not its spelling: 1.0 comes back as 1 and
+1e5 as 100000.0. Where the spelling matters, parse_json_strict stores such
+numbers as text behind a mark, a code point that Unicode keeps out of texts.
+json_text, as_text and the tests below treat marked numbers as numbers.
 """
 
 from __future__ import annotations
@@ -27,6 +32,13 @@ _SCALAR = (
     r'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|true|false|null)$'
 )
 
+_MARK = "\ufdd0"
+# Everything up to the next number that a variant would spell differently, and that number.
+_RESPELLED = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?:0|-?[1-9][0-9]{0,37}+)(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=[ \t\r\n]*+(?:[,\]}]|\z))"
+)
+
 
 def _single_value(text: Column) -> Column:
     """True when the text holds nothing after its first JSON value.
@@ -58,13 +70,18 @@ def _single_value(text: Column) -> Column:
     return F.when(bare.rlike(r"^[\[{]"), container).otherwise(bare.rlike(_SCALAR))
 
 
-def parse_json_strict(text: Column) -> Column:
+def parse_json_strict(text: Column, as_written: Column | None = None) -> Column:
     """Parse text that is exactly one JSON value (RFC 8259) into a variant, else null.
 
     White space around the value is allowed; duplicate keys keep the last
-    value when the session allows them (see session.configure).
+    value when the session allows them (see session.configure). Where
+    as_written is true, numbers keep their spelling.
     """
-    parsed = F.try_parse_json(text)
+    source = text
+    if as_written is not None:
+        marked = F.regexp_replace(text, _RESPELLED, f'$1"{_MARK}$2"')
+        source = F.when(as_written, marked).otherwise(text)
+    parsed = F.try_parse_json(source)
     return F.when(parsed.isNotNull() & _single_value(text), parsed)
 
 
@@ -85,11 +102,25 @@ def is_non_null(v: Column) -> Column:
 
 def as_text(v: Column) -> Column:
     """A string as is; any other value as compact JSON (keys sorted); JSON null as null."""
-    return F.try_variant_get(v, "$", "string")
+    return _without_marks(F.try_variant_get(v, "$", "string"))
+
+
+def json_text(v: Column) -> Column:
+    """Any value as compact JSON with sorted keys."""
+    return _without_marks(F.to_json(v))
+
+
+def _without_marks(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{_MARK}([0-9.eE+-]++)"?', "$1")
 
 
 def is_string(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
+    marked = F.startswith(F.try_variant_get(v, "$", "string"), F.lit(_MARK))
+    return F.coalesce((F.schema_of_variant(v) == "STRING") & ~marked, F.lit(False))
+
+
+def is_number(v: Column) -> Column:
+    return F.coalesce(F.to_json(v).rlike(f'^(?:"{_MARK})?-?[0-9]'), F.lit(False))
 
 
 def is_object(v: Column) -> Column:
@@ -99,7 +130,7 @@ def is_object(v: Column) -> Column:
 def is_truthy(v: Column) -> Column:
     """Python truthiness of a JSON value held in a variant."""
     text = F.to_json(v)
-    numeric_zero = text.rlike(r"^-?[0-9]") & (text.try_cast("double") == 0)
+    numeric_zero = F.regexp_extract(text, f'^(?:"{_MARK})?(-?[0-9][0-9.eE+-]*+)"?$', 1).try_cast("double") == 0
     falsy = text.isin("null", "false", '""', "[]", "{}") | F.coalesce(numeric_zero, F.lit(False))
     return v.isNotNull() & ~falsy
 

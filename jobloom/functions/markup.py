@@ -75,7 +75,7 @@ class _TreeBuilder(HTMLParser):
 
     CDATA_CONTENT_ELEMENTS = RAW_TEXT
 
-    def __init__(self, text: str, want_scripts: bool = False):
+    def __init__(self, text: str):
         super().__init__(convert_charrefs=True)
         self.text = text
         self._line_starts = [0]
@@ -83,9 +83,6 @@ class _TreeBuilder(HTMLParser):
             self._line_starts.append(m.end())
         self.elements: list[_Element] = []
         self.stack: list[_Element] = []
-        self.want_scripts = want_scripts
-        self.scripts: list[str] = []
-        self._script_start: int | None = None
 
     def _offset(self) -> int:
         line, col = self.getpos()
@@ -141,13 +138,10 @@ class _TreeBuilder(HTMLParser):
             values.setdefault(name, value if value is not None else "")
         el = _Element(tag, values, pos)
         self.elements.append(el)
-        raw = self.get_starttag_text() or ""
         if tag in VOID_ELEMENTS:
-            el.end = pos + len(raw)
+            el.end = pos + len(self.get_starttag_text() or "")
         else:
             self.stack.append(el)
-        if tag == "script" and self.want_scripts:
-            self._script_start = pos + len(raw)
 
     def handle_startendtag(self, tag, attrs):
         # A self-closing slash means nothing on a non-void HTML element.
@@ -155,9 +149,6 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag):
         pos = self._offset()
-        if tag == "script" and self.want_scripts and self._script_start is not None:
-            self.scripts.append(self.text[self._script_start:pos])
-            self._script_start = None
         i = self._matching(tag)
         if i is None:
             return
@@ -186,32 +177,19 @@ class _TreeBuilder(HTMLParser):
     def finish(self) -> "_TreeBuilder":
         self.feed(self.text)
         self.close()
-        if self.want_scripts and self._script_start is not None:
-            self.scripts.append(self.text[self._script_start:])
-            self._script_start = None
         for el in self.stack:
             el.end = len(self.text)
         self.stack = []
         return self
 
 
-def _build(text: str, want_scripts: bool = False) -> _TreeBuilder | None:
+def _build(text: str) -> _TreeBuilder | None:
     try:
-        return _TreeBuilder(text, want_scripts).finish()
+        return _TreeBuilder(text).finish()
     except Exception:
         return None
 
 
-def inline_scripts(html: str | None) -> list[str] | None:
-    """Contents of the page's script elements with non-empty content, in document order."""
-    if html is None:
-        return None
-    tree = _build(html, want_scripts=True)
-    if tree is None:
-        return []
-    return [s for s in tree.scripts if s != ""]
-
-
 def _contains(attr: str, needle: str):
     return lambda el: needle in el.attr(attr) if attr in el.attrs else False
 
@@ -336,11 +314,6 @@ def html_to_text(html: str | None) -> str:
     return _WS_RUN.sub(" ", text).strip()
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def inline_scripts_udf(html: pd.Series) -> pd.Series:
-    return html.map(inline_scripts)
-
-
 _DETAIL_SCHEMA = T.StructType([
     T.StructField("description", T.StringType()),
     T.StructField("apply_href", T.StringType()),

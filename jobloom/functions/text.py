@@ -34,3 +34,24 @@ def has_markup(col: Column) -> Column:
 
 def nullif_empty(col: Column) -> Column:
     return F.when(col != "", col)
+
+
+# The rest of a tag after its name. Only a quoted attribute value may hold '>'.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\z)|'[^']*+(?:'|\z)|[^\s>]*+))*+"""
+# One comment, element with plain text content, or tag; the second group is the content of a script.
+_MARKUP_ITEM = (
+    r"(?is)<(?:!--(?:-?>|.*?(?:--!?>|\z))"
+    r"|(textarea|title|style|iframe|noembed|noframes|xmp)(?=[\s/>])" + _ATTRIBUTES + r">.*?(?:</\1(?=[\s/>])|\z)"
+    r"|script(?=[\s/>])" + _ATTRIBUTES + r">(.*?)(?:</script|\z)"
+    r"|/?[a-z]" + _ATTRIBUTES + r"(?:>|\z)"
+    r"|[!?/][^>]*+(?:>|\z))"
+)
+
+
+def inline_scripts(html: Column) -> Column:
+    """Non-empty contents of a page's script elements in document order.
+
+    A script ends at the next '</script'. Scripts in comments, in attribute
+    values and in elements such as textarea, whose content is text, don't count.
+    """
+    return F.filter(F.regexp_extract_all(html, F.lit(_MARKUP_ITEM), F.lit(2)), lambda script: script != "")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions import json as J
-from jobloom.functions.markup import inline_scripts_udf
+from jobloom.functions.text import inline_scripts
 from jobloom.functions.urls import origin, request_key, strip_trailing_slashes
 from jobloom.rules import (
     DEFAULT_VENDOR, ENDPOINT_TEMPLATES, JOB_FIELD_MAX_DEPTH, JOB_INDICATORS, PROBE_PAGE_SIZE,
@@ -31,7 +31,7 @@ def landing_scripts(responses: DataFrame) -> DataFrame:
     """(url, script_ord, script): non-empty inline scripts of usable landing pages."""
     pages = responses.where((F.col("stage") == "landing") & (F.col("kind") == "html"))
     return pages.select(
-        "url", F.posexplode(inline_scripts_udf(F.col("body"))).alias("script_ord", "script")
+        "url", F.posexplode(inline_scripts(F.col("body"))).alias("script_ord", "script")
     ).select("url", F.col("script_ord").cast("int"), "script")
 
 

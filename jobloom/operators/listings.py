@@ -46,10 +46,6 @@ def job_array(doc: Column, schema_keys: Column, array_keys=JOB_ARRAY_KEYS) -> Co
     return F.coalesce(known, fallback)
 
 
-def _numeric(v: Column) -> Column:
-    return F.schema_of_variant(v).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$")
-
-
 def has_more(doc: Column, params: Column) -> Column:
     """Whether more pages follow a page-numbered page, by the first signal present.
 
@@ -65,7 +61,7 @@ def has_more(doc: Column, params: Column) -> Column:
     decision = decision.when(hm[1].isNotNull(), J.is_truthy(hm[1]))
     decision = decision.when(nxt.isNotNull(), ~F.is_variant_null(nxt))
     for t in totals:
-        decision = decision.when(t.isNotNull() & _numeric(t), n.cast("double") < J.as_text(t).try_cast("double"))
+        decision = decision.when(t.isNotNull() & J.is_number(t), n.cast("double") < J.as_text(t).try_cast("double"))
     decision = decision.otherwise(F.lit(True))
     return F.when(params["page"].isNotNull(), decision)
 
@@ -115,14 +111,14 @@ def site_pages(endpoints: DataFrame, responses: DataFrame, max_pages: int = DEFA
 def listing_page_jobs(pages: DataFrame) -> DataFrame:
     """(site_ord, request_key, item_ord, item, raw): object elements of each page's job array.
 
-    item is the element as canonical JSON text (keys sorted, compact); raw is
+    item is the element as canonical JSON text (keys sorted, compact, numbers as written); raw is
     the same value as a variant for later field lookups.
     """
     exploded = pages.where(F.col("jobs").isNotNull()).select(
         "site_ord", "request_key", F.posexplode("jobs").alias("item_ord", "raw")
     )
     return exploded.where(J.is_object(F.col("raw"))).select(
-        "site_ord", "request_key", F.col("item_ord").cast("int"), F.to_json("raw").alias("item"), "raw"
+        "site_ord", "request_key", F.col("item_ord").cast("int"), J.json_text(F.col("raw")).alias("item"), "raw"
     )
 
 

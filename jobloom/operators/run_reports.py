@@ -101,7 +101,7 @@ def script_inspection_effect(sites: DataFrame, captures: DataFrame, hinted: tupl
                        "plain_untried")
 
 
-# JSON types by the beginning of a variant's schema; anything else is a number.
+# JSON types other than numbers, by the beginning of a variant's schema.
 _JSON_TYPES = {"ARRAY": "array", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "STRING": "string"}
 
 
@@ -117,7 +117,8 @@ def item_key_usage(listings: DataFrame, aliases: dict[str, tuple[str, ...]] = FI
     items = listings.select("site_url", "raw", F.array_compact(F.array(*first)).alias("first"))
     entries = items.lateralJoin(listings.sparkSession.tvf.variant_explode(F.col("raw").outer()))
     schema, value = F.schema_of_variant("value"), F.to_json("value")
-    kind = F.coalesce(*[F.when(schema.startswith(start), name) for start, name in _JSON_TYPES.items()], F.lit("number"))
+    other = [F.when(schema.startswith(start), name) for start, name in _JSON_TYPES.items()]
+    kind = F.coalesce(F.when(J.is_number(F.col("value")), "number"), *other)
     field = F.coalesce(*[F.when(F.col("key").isin(*names), name) for name, names in aliases.items()])
     return entries.where("key is not null").groupBy("key").agg(
         F.count("*").alias("jobs"),

@@ -48,6 +48,7 @@ def with_kind(latest: DataFrame) -> DataFrame:
     ok is status 200-299. landing: html if ok. probe: json if ok, typed
     application/json and valid JSON. list and detail_api: json if ok and valid,
     whatever the type. detail: json if ok, typed and valid, else html if ok.
+    Numbers of listing pages stay as written, since ids and items are read from them.
     """
     ok = F.coalesce(F.col("status").between(200, 299), F.lit(False)) & F.col("body").isNotNull()
     stage = F.col("stage")
@@ -64,7 +65,7 @@ def with_kind(latest: DataFrame) -> DataFrame:
         .otherwise("none")
     )
     return (
-        latest.withColumn("doc", F.when(ok & wants_json, parse_json_strict(F.col("body"))))
+        latest.withColumn("doc", F.when(ok & wants_json, parse_json_strict(F.col("body"), as_written=stage == "list")))
         .withColumn("kind", kind)
         .withColumn("is_object", F.col("doc").isNotNull() & F.col("body").rlike(r"^[ \t\r\n]*\{"))
         .withColumn("usable", (F.col("kind") == "html")

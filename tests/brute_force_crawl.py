@@ -12,12 +12,13 @@ import datetime as dt
 import hashlib
 import json
 import re
+from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pyarrow.parquet as pq
 
 from jobloom import rules
-from jobloom.functions.markup import detail_fields, html_to_text, inline_scripts
+from jobloom.functions.markup import detail_fields, html_to_text
 from jobloom.operators.discovery import assignment_names
 
 
@@ -100,6 +101,28 @@ def fold(v):
     return ("" if v is None else v).lower().strip()
 
 
+class _Scripts(HTMLParser):
+    """Contents of the script elements of a page."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.found, self.inside = [], False
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.inside = tag == "script"
+        if self.inside:
+            self.found.append("")
+
+    def handle_endtag(self, tag):
+        self.inside = False
+
+    def handle_data(self, data):
+        if self.inside:
+            self.found[-1] += data
+
+
 class BruteForceCrawl:
     def __init__(self, folder: str, as_of=rules.DEFAULT_AS_OF, enrich=True, max_pages=rules.DEFAULT_MAX_PAGES):
         self.as_of = as_of
@@ -146,7 +169,7 @@ class BruteForceCrawl:
         c = self.get("landing", "GET", url, {})
         if c is None or c["kind"] != "html":
             return None
-        scripts = inline_scripts(c["body"])
+        scripts = [script for script in _Scripts(c["body"]).found if script]
         if not scripts:
             return None
         endpoints, size = [], None

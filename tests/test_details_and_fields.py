@@ -8,7 +8,7 @@ from builders import Captures, request_key, site_lines
 from pyspark.sql import functions as F
 
 from jobloom.functions import json as J
-from jobloom.operators.enrich import description_from_json
+from jobloom.operators.enrich import description_from_json, detail_lookup_keys
 from jobloom.operators.run_reports import item_key_usage
 from jobloom.plans.crawl import CrawlRun
 
@@ -55,3 +55,25 @@ def test_use_of_field_names(spark):
         "title": (2, 1, 2, ["null", "string"], "title", 1), "name": (2, 1, 2, ["string"], "title", 2),
         "Title": (1, 0, 1, ["array"], None, 0), "perks": (2, 2, 2, ["number", "object"], None, 0),
         "remote": (1, 1, 1, ["boolean"], None, 0)}
+
+
+def test_numbers_of_listing_pages_stay_as_written(spark):
+    item = '{"id":1.0,"n":[1e5,-0,1.50,7,-3],"name":"a, 1.0, \\"2.0, ","o":{"big":123456789012345678901234567890123456789012345,"x":2E-3}}'
+    page = '{"totalPages": 1.0, "hasMore": 0.0, "jobs": [' + item.replace(",", " , ", 1) + ', {"id": 0.0, "jobId": 2.50, "url": 3.0}]}'
+    caps = Captures().probe(SITE, "/services/JobSearch", {"jobs": [{"id": 1}], "totalPages": 2})
+    caps.add("list", "POST", SITE + "/services/JobSearch", {"page": 1, "pageSize": 50}, body=page)
+    caps.add("list", "POST", SITE + "/services/JobSearch", {"page": 2, "pageSize": 50}, body=page)
+    run = CrawlRun(site_lines(spark, [SITE]), caps.frame(spark))
+    rows = run.listings.orderBy("page_ord", "item_ord").select("item").collect()
+    assert [r["item"] for r in rows] == [item, '{"id":0.0,"jobId":2.50,"url":3.0}']
+    keys = detail_lookup_keys(run.listings).orderBy("item_ord").collect()
+    assert [(r["detail_id"], r["detail_url"]) for r in keys] == [("1.0", None), ("2.50", None)]
+    types = {r["key"]: r["types"] for r in item_key_usage(run.listings).collect()}
+    assert types == {"id": ["number"], "n": ["array"], "name": ["string"], "o": ["object"], "jobId": ["number"], "url": ["number"]}
+
+
+def test_marking_numbers_makes_no_invalid_document_valid(spark):
+    texts = ["[01.5]", "{1.0: 2}", "[1.]", "[1.5 2.5]", "[.5]", "[-]", "[1.5x]", '["a"1.5]', "1.5 2", '{"a" 1.5}', "[--1.5]"]
+    documents = spark.createDataFrame([(t,) for t in [*texts, " [1.5 ,2e0] "]], "body string")
+    valid = documents.where(J.parse_json_strict(F.col("body"), F.lit(True)).isNotNull()).collect()
+    assert [r["body"] for r in valid] == [" [1.5 ,2e0] "]

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from builders import Captures, site_lines
 
-from jobloom.functions.markup import detail_fields, html_to_text, inline_scripts
+from jobloom.functions.markup import detail_fields, html_to_text
+from jobloom.functions.text import inline_scripts
 from jobloom.plans.crawl import CrawlRun
 
 
@@ -46,10 +47,24 @@ def test_html_to_text(html, text):
     assert html_to_text(html) == text
 
 
-def test_inline_scripts():
-    html = ("<SCRIPT src=\"/x.js\"></SCRIPT><script>a()</script><!-- <script>no()</script> -->"
-            "<script type=\"x\"> </script><script></script><script>var s = \"</p>\";</script>")
-    assert inline_scripts(html) == ["a()", " ", "var s = \"</p>\";"]
+def test_inline_scripts(spark):
+    cases = [
+        ("<SCRIPT src=\"/x.js\"></SCRIPT><script>a()</script><!-- <script>no()</script> -->"
+         "<script type=\"x\"> </script><script></script><script>var s = \"</p>\";</script>",
+         ["a()", " ", "var s = \"</p>\";"]),
+        ("<textarea><script>a</script></textarea><script>b</script>", ["b"]),
+        ("<p title='<script>a</script>'>x</p><script data-x=\"a>b\">c</script >", ["c"]),
+        ("<p class=a'b>x</p><script>'1'</script><p class=c'd>", ["'1'"]),
+        ("<!--><script>a</script><!-- --!><scripts>b</scripts><script\n>c\n</SCRIPT>", ["a", "c\n"]),
+        ("1 < 2 <script>if (a<b) c('<!--')</script> <script>open", ["if (a<b) c('<!--')", "open"]),
+        ("<script src='never closed>a</script>", []),
+        ("<p " + "a='1' " * 50_000 + "><script>" + "x<y " * 100_000 + "</script>", ["x<y " * 100_000]),
+        ("", []),
+        (None, None),
+    ]
+    pages = spark.createDataFrame([(i, html) for i, (html, _) in enumerate(cases)], "i int, html string")
+    got = {r.i: r.scripts for r in pages.select("i", inline_scripts(pages.html).alias("scripts")).collect()}
+    assert [got[i] for i in range(len(cases))] == [scripts for _, scripts in cases]
 
 
 HINT_CASES = [
@@ -120,7 +135,3 @@ def test_text_nodes_are_those_of_the_html_standard(html, text):
 ])
 def test_end_tags_close_only_what_the_html_standard_lets_them(html, description):
     assert detail_fields(html)[0] == description
-
-
-def test_scripts_inside_a_textarea_are_text():
-    assert inline_scripts("<textarea><script>a</script></textarea><script>b</script>") == ["b"]

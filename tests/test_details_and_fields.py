@@ -8,7 +8,7 @@ from builders import Captures, request_key, site_lines
 from pyspark.sql import functions as F
 
 from jobloom.functions import json as J
-from jobloom.operators.enrich import description_from_json, detail_lookup_keys
+from jobloom.operators.enrich import description_from_json, detail_lookup_keys, winning_detail_captures
 from jobloom.operators.run_reports import item_key_usage
 from jobloom.plans.crawl import CrawlRun
 
@@ -44,6 +44,20 @@ def test_descriptions_behind_blank_winners(spark):
         (0, 1, 0, 1, 4, request_key("detail", "GET", f"{SITE}/position/1", {}), "found")]
 
 
+def test_rows_of_details_are_not_broadcast(spark, capsys):
+    """Listed jobs and detail responses are estimated as tiny beside their variants, however many there are."""
+    caps = Captures().probe(SITE, "/services/JobSearch", {"jobs": [{"id": 1}], "totalPages": 2})
+    caps.add("list", "POST", SITE + "/services/JobSearch", {"page": 1, "pageSize": 50}, body={"jobs": [{"id": 1}], "hasMore": False})
+    caps.add("detail", "GET", f"{SITE}/job/1", body={"text": "here", "applyUrl": "/a"})
+    run = CrawlRun(site_lines(spark, [SITE]), caps.frame(spark))
+    winners = winning_detail_captures(run.candidates, run.responses)
+    assert [r["rank"] for r in winners.collect()] == [1]
+    capsys.readouterr()
+    winners.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_use_of_field_names(spark):
     items = [("s1", {"id": 1, "title": "T", "Title": [], "perks": {"a": 1}}), ("s1", {"id": None, "jobId": "7", "name": ""}),
              ("s2", {"title": None, "name": "N", "perks": 1.5, "remote": True}), ("s2", {})]

@@ -104,6 +104,13 @@ def test_scheduled_runs_go_on_where_they_stopped(spark, folder, tmp_path):
     assert max(r["batch_id"] for r in CrawlState(spark, state).seen().collect()) == 10
 
 
+def test_runs_at_several_moments_share_parsed_captures(spark, folder):
+    run = CrawlRun(spark.read.parquet(f"{folder}/site_list.parquet"), spark.read.parquet(f"{folder}/captures.parquet"))
+    early, late = run.at(dt.datetime(2026, 9, 5), None)
+    assert 0 < early.parsed.count() == early.captures.count() < late.parsed.count() == run.captures.count()
+    assert sorted(early.parsed.inputFiles()) == sorted(late.parsed.inputFiles())
+
+
 def test_a_published_feed_is_brought_up_to_date(spark, folder, tmp_path):
     published = str(tmp_path / "published")
     changes = jobs.publish_feed_changes(spark, folder, published, dt.datetime(2026, 9, 8))

@@ -8,7 +8,7 @@ from builders import Captures, request_key, site_lines
 from pyspark.sql import functions as F
 
 from jobloom.functions import json as J
-from jobloom.operators.enrich import description_from_json, detail_lookup_keys, winning_detail_captures
+from jobloom.operators.enrich import description_from_json, detail_fields, detail_lookup_keys, winning_detail_captures
 from jobloom.operators.run_reports import item_key_usage
 from jobloom.plans.crawl import CrawlRun
 
@@ -58,6 +58,21 @@ def test_rows_of_details_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_winning_pages_are_not_broadcast(spark, capsys):
+    """A crawl may have a page for each of millions of jobs, so neither their ids nor the jobs go through the driver."""
+    caps = Captures().probe(SITE, "/services/JobSearch", {"jobs": [{"id": 1}], "totalPages": 2})
+    caps.add("list", "POST", SITE + "/services/JobSearch", {"page": 1, "pageSize": 50}, body={"jobs": [{"id": 1}], "hasMore": False})
+    caps.add("detail", "GET", f"{SITE}/job/1", body={"text": "here", "applyUrl": "/a"})
+    run = CrawlRun(site_lines(spark, [SITE]), caps.frame(spark))
+    both = detail_fields(run.winners, run.responses, run.listings, run.captures)
+    assert [r["description"] for r in both.collect()] == ["here"]
+    for details in (both, run.json_details, run.html_details):
+        capsys.readouterr()
+        details.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_use_of_field_names(spark):
     items = [("s1", {"id": 1, "title": "T", "Title": [], "perks": {"a": 1}}), ("s1", {"id": None, "jobId": "7", "name": ""}),
              ("s2", {"title": None, "name": "N", "perks": 1.5, "remote": True}), ("s2", {})]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobloom.functions import json as J
 from jobloom.functions.urls import host
 from jobloom.rules import DEFAULT_AS_OF, FIELD_ALIASES
+from jobloom.session import for_large_join
 from jobloom.sources.stats_history import stat_records
 
 
@@ -78,7 +79,7 @@ def detail_winner_ranks(sites: DataFrame, candidates: DataFrame, winners: DataFr
     wins = winners.groupBy("site_ord", "rank").agg(F.count("*").alias("wins"))
     all_wins = wins.groupBy("site_ord").agg(F.sum("wins").alias("all_wins"))
     n = F.coalesce("wins", F.lit(0))
-    return counts.join(wins, ["site_ord", "rank"], "left").join(all_wins, "site_ord", "left").join(sites, "site_ord").select(
+    return counts.join(for_large_join(wins), ["site_ord", "rank"], "left").join(all_wins, "site_ord", "left").join(sites, "site_ord").select(
         "site_ord", "site_url", "rank", "candidates", "tried", n.alias("wins"), (n / F.col("all_wins")).alias("win_share"))
 
 

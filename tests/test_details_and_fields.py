@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
 
 from builders import Captures, request_key, site_lines
 from pyspark.sql import functions as F
 
 from jobloom.functions import json as J
 from jobloom.operators.enrich import description_from_json, detail_fields, detail_lookup_keys, winning_detail_captures
-from jobloom.operators.run_reports import item_key_usage
+from jobloom.operators.listings import collect_site_listings
+from jobloom.operators.run_reports import detail_winner_ranks, item_key_usage
 from jobloom.plans.crawl import CrawlRun
 
 SITE = "https://s1.example"
@@ -73,6 +75,22 @@ def test_winning_pages_are_not_broadcast(spark, capsys):
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_listing_pages_are_not_broadcast(spark, capsys):
+    """Pages and winners per site are estimated as tiny too. Only tables with one row for each site may be broadcast."""
+    caps = Captures().probe(SITE, "/services/JobSearch", {"jobs": [{"id": 1}], "totalPages": 2})
+    caps.add("list", "POST", SITE + "/services/JobSearch", {"page": 1, "pageSize": 50}, body={"jobs": [{"id": 1}]})
+    caps.add("detail", "GET", f"{SITE}/job/1", body={"text": "here"})
+    run = CrawlRun(site_lines(spark, [SITE]), caps.frame(spark))
+    ranks = detail_winner_ranks(run.sites, run.candidates, run.winners, run.captures)
+    assert [(r["rank"], r["wins"]) for r in ranks.where("wins > 0").collect()] == [(1, 1)]
+    assert [r["params"]["page"] for r in run.next_listing_requests().collect()] == ["2"]
+    for rows in (ranks, run.next_listing_requests(), collect_site_listings(run.sites, run.pages, run.accepted)):
+        capsys.readouterr()
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and not re.search(r"BroadcastHashJoin \[[^],]+,", plan)
+
+
 def test_use_of_field_names(spark):
     items = [("s1", {"id": 1, "title": "T", "Title": [], "perks": {"a": 1}}), ("s1", {"id": None, "jobId": "7", "name": ""}),
              ("s2", {"title": None, "name": "N", "perks": 1.5, "remote": True}), ("s2", {})]

@@ -91,6 +91,28 @@ def test_listing_pages_are_not_broadcast(spark, capsys):
         assert "SortMergeJoin" in plan and not re.search(r"BroadcastHashJoin \[[^],]+,", plan)
 
 
+def _broadcast_by(rows, capsys):
+    """The keys of all joins that send one side to every executor."""
+    capsys.readouterr()
+    rows.explain()
+    keys = re.findall(r"BroadcastHashJoin \[(.*?)\], \[", capsys.readouterr().out)
+    return {re.sub(r"#\w+", "", key) for key in keys}
+
+
+def _one_job(spark):
+    caps = Captures().probe(SITE, "/services/JobSearch", {"jobs": [{"id": 1}], "totalPages": 1})
+    caps.add("list", "POST", SITE + "/services/JobSearch", {"page": 1, "pageSize": 50}, body={"jobs": [{"id": 1}, {"id": 2}]})
+    caps.add("detail", "GET", f"{SITE}/job/1", body={"text": "here"})
+    return CrawlRun(site_lines(spark, [SITE]), caps.frame(spark))
+
+
+def test_kept_openings_are_not_broadcast(spark, capsys):
+    run = _one_job(spark)
+    postings = run.postings(run.openings)
+    assert postings.count() == 1
+    assert "site_ord, page_ord, item_ord" not in _broadcast_by(postings, capsys)
+
+
 def test_use_of_field_names(spark):
     items = [("s1", {"id": 1, "title": "T", "Title": [], "perks": {"a": 1}}), ("s1", {"id": None, "jobId": "7", "name": ""}),
              ("s2", {"title": None, "name": "N", "perks": 1.5, "remote": True}), ("s2", {})]

@@ -113,6 +113,12 @@ def test_kept_openings_are_not_broadcast(spark, capsys):
     assert "site_ord, page_ord, item_ord" not in _broadcast_by(postings, capsys)
 
 
+def test_accepted_pages_are_not_broadcast_for_statistics(spark, capsys):
+    run = _one_job(spark)
+    assert [r["total_jobs_scraped"] for r in run.site_stats.collect()] == [1]
+    assert "site_ord, request_key" not in _broadcast_by(run.site_stats, capsys)
+
+
 def test_use_of_field_names(spark):
     items = [("s1", {"id": 1, "title": "T", "Title": [], "perks": {"a": 1}}), ("s1", {"id": None, "jobId": "7", "name": ""}),
              ("s2", {"title": None, "name": "N", "perks": 1.5, "remote": True}), ("s2", {})]

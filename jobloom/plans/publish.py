@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.rules import CANONICAL_COLUMNS
+from jobloom.session import for_large_join
 from jobloom.sources.run_log import Entry, RunLog
 
 FEED_COLUMNS = (*CANONICAL_COLUMNS, "fingerprint")
@@ -74,6 +75,11 @@ class PublishedFeed:
         return self.spark.read.schema(_SCHEMA).option("basePath", f"{self.path}/rows").parquet(
             *[f"{self.path}/rows/part={part}" for part in buckets]).where(current)
 
+    def unchanged(self, changes: DataFrame, buckets: list[str]) -> DataFrame:
+        """The rows of these buckets that the changes leave as they are."""
+        changed = for_large_join(changes.select("fingerprint"))
+        return self.read().where(F.col("bucket").isin(buckets)).join(changed, "fingerprint", "left_anti").select(*FEED_COLUMNS)
+
     def apply(self, changes: DataFrame, change_id: str) -> None:
         """Apply the result of feed_changes(). Applying it again changes nothing.
 
@@ -83,6 +89,5 @@ class PublishedFeed:
             return
         touched = sorted(r["bucket"] for r in changes.select(self._bucket().alias("bucket")).distinct().collect())
         if touched:
-            kept = self.read().where(F.col("bucket").isin(touched)).join(changes.select("fingerprint"), "fingerprint", "left_anti")
             written = changes.where("change <> 'delete'").select(*FEED_COLUMNS)
-            self._write(kept.select(*FEED_COLUMNS).unionByName(written), change_id, touched)
+            self._write(self.unchanged(changes, touched).unionByName(written), change_id, touched)

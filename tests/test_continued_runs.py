@@ -14,6 +14,7 @@ from jobloom.functions.hashing import fingerprint
 from jobloom.plans.crawl import CrawlRun
 from jobloom.plans.publish import FEED_COLUMNS, PublishedFeed, feed_changes
 from jobloom.plans.state import CrawlState
+from jobloom.session import materialize
 from jobloom.sources.run_log import RunLog
 from jobloom.sources.stats_history import STATS_SCHEMA
 
@@ -139,3 +140,18 @@ def test_changes_name_the_fields_and_rewrite_only_their_buckets(spark, tmp_path)
         assert sorted(table.read().select(*FEED_COLUMNS).collect(), key=str) == sorted(new.select(*FEED_COLUMNS).collect(), key=str)
     parts = {r["fingerprint"]: r["part"] for r in table.read().collect()}
     assert parts["a0"] != parts["b0"] == parts["e0"]
+
+
+def test_changes_are_not_broadcast(spark, tmp_path, capsys):
+    row = ("s", "1", "one", None, None, None, "", None, "a0")
+    feed = spark.createDataFrame([row, (*row[:-1], "a1")], (
+        "source_site string, job_id string, title string, location string, apply_url string, description_html string, "
+        "description_text string, date_posted date, fingerprint string"))
+    table = PublishedFeed(spark, str(tmp_path), digits=1)
+    table.publish(feed)
+    changes = materialize(feed_changes(table.read(), feed.where("fingerprint = 'a0'")))
+    unchanged = table.unchanged(changes, ["a"])
+    assert [r["fingerprint"] for r in unchanged.collect()] == ["a0"]
+    capsys.readouterr()
+    unchanged.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out

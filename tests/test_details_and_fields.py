@@ -113,6 +113,12 @@ def test_kept_openings_are_not_broadcast(spark, capsys):
     assert "site_ord, page_ord, item_ord" not in _broadcast_by(postings, capsys)
 
 
+def test_tried_requests_and_winners_are_not_broadcast(spark, capsys):
+    run = _one_job(spark)
+    for rows in (run.pending_requests(), run.progress()):
+        assert not _broadcast_by(rows, capsys) & {"site_ord, page_ord, item_ord", "request_key"}
+
+
 def test_accepted_pages_are_not_broadcast_for_statistics(spark, capsys):
     run = _one_job(spark)
     assert [r["total_jobs_scraped"] for r in run.site_stats.collect()] == [1]

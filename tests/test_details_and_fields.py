@@ -9,7 +9,9 @@ from builders import Captures, request_key, site_lines
 from pyspark.sql import functions as F
 
 from jobloom.functions import json as J
-from jobloom.operators.enrich import description_from_json, detail_fields, detail_lookup_keys, winning_detail_captures
+from jobloom.operators.enrich import (
+    description_from_json, detail_coverage_by_site, detail_fields, detail_lookup_keys, winning_detail_captures,
+)
 from jobloom.operators.listings import collect_site_listings
 from jobloom.operators.run_reports import detail_winner_ranks, item_key_usage
 from jobloom.plans.crawl import CrawlRun
@@ -113,6 +115,13 @@ def test_kept_openings_are_not_broadcast(spark, capsys):
     assert "site_ord, page_ord, item_ord" not in _broadcast_by(postings, capsys)
 
 
+def test_winners_are_not_broadcast_for_coverage(spark, capsys):
+    run = _one_job(spark)
+    coverage = detail_coverage_by_site(run.listings, run.winners, run.enriched)
+    assert [(r["jobs"], r["with_winner"]) for r in coverage.collect()] == [(2, 1)]
+    assert "site_ord, page_ord, item_ord" not in _broadcast_by(coverage, capsys)
+
+
 def test_tried_requests_and_winners_are_not_broadcast(spark, capsys):
     run = _one_job(spark)
     for rows in (run.pending_requests(), run.progress()):
